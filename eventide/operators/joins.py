@@ -128,13 +128,14 @@ def as_of_join(
         F.max_by(F.struct(F.col("_t_val").alias("v")), F.struct("_t_time", "_t_tie")).alias("_last")
     )
     stream_chunks = s.select(key, "_c").distinct()
-    marks = stream_chunks.select(key, "_c", F.lit(None).cast(last_in_chunk.schema["_last"].dataType).alias("_last"), F.lit(1).alias("_tag")).unionByName(
-        last_in_chunk.withColumn("_tag", F.lit(0))
+    # A chunk's marker sorts before its own summary, so it only sees earlier chunks.
+    marks = stream_chunks.select(key, "_c", F.lit(None).cast(last_in_chunk.schema["_last"].dataType).alias("_last"), F.lit(0).alias("_tag")).unionByName(
+        last_in_chunk.withColumn("_tag", F.lit(1))
     )
     w_prev = Window.partitionBy(key).orderBy("_c", "_tag").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         marks.withColumn("_in", F.last("_last", ignorenulls=True).over(w_prev))
-        .where(F.col("_tag") == 1)
+        .where(F.col("_tag") == 0)
         .select(key, "_c", F.col("_in").alias("_carry"))
     )
 

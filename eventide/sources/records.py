@@ -24,11 +24,12 @@ from pyspark.sql import types as T
 
 from eventide.functions.timefn import parse_payload_date
 
+# Zero values read for missing numbers and booleans.
 _DEFAULTS = {
-    T.IntegerType(): F.lit(0),
-    T.LongType(): F.lit(0).cast("long"),
-    T.DoubleType(): F.lit(0.0),
-    T.BooleanType(): F.lit(False),
+    T.IntegerType(): 0,
+    T.LongType(): 0,
+    T.DoubleType(): 0.0,
+    T.BooleanType(): False,
 }
 
 
@@ -139,7 +140,7 @@ def decode(records: DataFrame, record: RecordType, value_col: str = "msg_value")
         if name in record.date_fields:
             c = parse_payload_date(c)
         elif record.zero_defaults and dtype in _DEFAULTS:
-            c = F.coalesce(c, _DEFAULTS[dtype])
+            c = F.coalesce(c, F.lit(_DEFAULTS[dtype]).cast(dtype))
         out_cols.append(c.alias(name))
     return staged.select(*[F.col(c) for c in records.columns], *out_cols, reason.alias("reject_reason"))
 
