@@ -27,49 +27,60 @@ def raw_topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def decoded(spark: SparkSession, tables_dir: str, name: str, record: R.RecordType) -> DataFrame:
-    """Decoded payloads of ``name`` with ``reject_reason``, once per record."""
-    return distinct_records(R.decode(raw_topic(spark, tables_dir, name), record))
+    """Decoded payloads of ``name`` with ``reject_reason``, copies still present."""
+    return R.decode(raw_topic(spark, tables_dir, name), record)
+
+
+def accepted(spark: SparkSession, tables_dir: str, name: str, record: R.RecordType) -> DataFrame:
+    """Decoded records of ``name`` once each, without the raw payload."""
+    return distinct_records(R.accepted(decoded(spark, tables_dir, name, record)))
+
+
+def rejects(spark: SparkSession, tables_dir: str, name: str, record: R.RecordType) -> DataFrame:
+    """Undecodable records of ``name`` once each, raw payload kept."""
+    return distinct_records(R.rejected(decoded(spark, tables_dir, name, record)))
 
 
 def purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded purchases: envelope columns plus the twelve purchase fields."""
-    return R.accepted(decoded(spark, tables_dir, "purchase_feed", R.PURCHASE))
+    return accepted(spark, tables_dir, "purchase_feed", R.PURCHASE)
 
 
 def purchase_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.rejected(decoded(spark, tables_dir, "purchase_feed", R.PURCHASE))
+    return rejects(spark, tables_dir, "purchase_feed", R.PURCHASE)
 
 
 def trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded trades plus ``event_time``: the trade's own time, else ``log_time``."""
-    t = R.accepted(decoded(spark, tables_dir, "trade_feed", R.TRADE))
+    t = accepted(spark, tables_dir, "trade_feed", R.TRADE)
     return t.withColumn("event_time", F.coalesce(F.col("transactionTimestamp"), F.col("log_time")))
 
 
 def trade_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.rejected(decoded(spark, tables_dir, "trade_feed", R.TRADE))
+    return rejects(spark, tables_dir, "trade_feed", R.TRADE)
 
 
 def clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded clicks plus ``click_time``."""
     c = R.accepted(decoded(spark, tables_dir, "click_feed", R.CLICK))
-    return c.withColumn("click_time", R.click_time(F.col("timestamp")))
+    c = c.withColumn("click_time", R.click_time(F.col("timestamp"))).drop("timestamp")
+    return distinct_records(c)
 
 
 def click_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.rejected(decoded(spark, tables_dir, "click_feed", R.CLICK))
+    return rejects(spark, tables_dir, "click_feed", R.CLICK)
 
 
 def beers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.accepted(decoded(spark, tables_dir, "beer_feed", R.BEER))
+    return accepted(spark, tables_dir, "beer_feed", R.BEER)
 
 
 def beer_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.rejected(decoded(spark, tables_dir, "beer_feed", R.BEER))
+    return rejects(spark, tables_dir, "beer_feed", R.BEER)
 
 
 def tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticker records once each, with ``price`` decoded; null values are deletes."""
-    t = topic(spark, tables_dir, "ticker_feed")
+    t = raw_topic(spark, tables_dir, "ticker_feed")
     parsed = F.from_json(F.col("msg_value"), "price double, symbol string")
-    return t.withColumn("price", parsed["price"])
+    return distinct_records(t.withColumn("price", parsed["price"]))

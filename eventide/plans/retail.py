@@ -145,11 +145,12 @@ def retail_fanout_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     outputs themselves.
     """
     from eventide.sources import records as R
+    from eventide.sources.topics import distinct_records
 
     d = feeds.decoded(spark, tables_dir, "purchase_feed", R.PURCHASE)
-    ok = F.col("msg_value").isNotNull() & F.col("reject_reason").isNull()
+    ok = ~F.col("is_empty") & F.col("reject_reason").isNull()
     route = route_column(F.col("department"))
-    counts = {
+    flags = {
         "patterns": ok,
         "rewards": ok,
         "purchases": ok & (F.col("price") > F.lit(MIN_PRICE)),
@@ -158,7 +159,9 @@ def retail_fanout_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "audit": ok & (F.col("employeeId") == F.lit(WATCHED_EMPLOYEE)),
         "rejects": F.col("reject_reason").isNotNull(),
     }
-    agg = d.agg(*[F.count(F.when(cond, F.lit(1))).alias(name) for name, cond in counts.items()])
+    counts = {name: F.coalesce(cond, F.lit(False)) for name, cond in flags.items()}
+    once = distinct_records(d.select("log_offset", *[c.alias(n) for n, c in counts.items()]))
+    agg = once.agg(*[F.count(F.when(F.col(name), F.lit(1))).alias(name) for name in counts])
     stack = ", ".join(f"'{n}', `{n}`" for n in counts)
     return agg.selectExpr(f"stack({len(counts)}, {stack}) as (output, rows)").select("output", F.col("rows").cast("long"))
 

@@ -10,8 +10,8 @@ ones. Decoding follows a lenient reader's rules:
   date in another form is a reject and keeps its raw text and a reason;
 * a null value (an empty record) yields neither a row nor a reject.
 
-``decode`` returns the envelope columns, the typed fields and ``reject_reason``;
-:func:`accepted` and :func:`rejected` split it.
+``decode`` returns the envelope columns, the typed fields, ``reject_reason`` and
+``is_empty``; :func:`accepted` and :func:`rejected` split it.
 """
 
 from __future__ import annotations
@@ -119,7 +119,9 @@ def decode(records: DataFrame, record: RecordType, value_col: str = "msg_value")
     """
     value = F.col(value_col)
     parsed = F.from_json(value, record.parse_schema(), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    staged = records.withColumn("_p", parsed)
+    # The parsed struct comes out of a generator, so filters on decoded fields
+    # stop above it instead of being rewritten into one parse per reference.
+    staged = records.select("*", F.explode(F.array(parsed)).alias("_p"))
     p = F.col("_p")
 
     bad_date = F.lit(False)
@@ -142,12 +144,14 @@ def decode(records: DataFrame, record: RecordType, value_col: str = "msg_value")
         elif record.zero_defaults and dtype in _DEFAULTS:
             c = F.coalesce(c, F.lit(_DEFAULTS[dtype]).cast(dtype))
         out_cols.append(c.alias(name))
-    return staged.select(*[F.col(c) for c in records.columns], *out_cols, reason.alias("reject_reason"))
+    return staged.select(
+        *[F.col(c) for c in records.columns], *out_cols, reason.alias("reject_reason"), value.isNull().alias("is_empty")
+    )
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
-    """Rows that decoded into a record."""
-    return decoded.where(F.col("msg_value").isNotNull() & F.col("reject_reason").isNull()).drop("reject_reason")
+    """Rows that decoded into a record, without the raw payload."""
+    return decoded.where(~F.col("is_empty") & F.col("reject_reason").isNull()).drop("reject_reason", "is_empty", "msg_value")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:

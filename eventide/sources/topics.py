@@ -76,17 +76,23 @@ def read_kafka_topics(spark: SparkSession, servers: str, topics: list[str], star
 
 
 def distinct_records(records: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Keep one copy of each record, identified by ``log_offset``.
+    """Keep one copy of each record.
 
-    In batch this is one hash aggregate on ``log_offset``: partial dedup on the
-    map side, then a shuffle whose keys are spread evenly. On a stream the state
-    holds every offset seen unless ``watermark`` bounds it on ``log_time``;
-    copies share ``log_time``, so a watermark longer than the redelivery delay
-    is exact.
+    Copies are exact repeats of the whole row, and every projection that keeps
+    ``log_offset`` tells records apart, so in batch this is ``distinct()``: a
+    hash aggregate that dedups on the map side before one shuffle, with keys
+    spread evenly by ``log_offset``. Apply it after projecting to the columns a
+    job needs, so the shuffle carries only those.
+
+    On a stream the state keeps every ``log_offset`` seen unless ``watermark``
+    bounds it on ``log_time``; copies share ``log_time``, so a watermark longer
+    than the redelivery delay is exact.
     """
-    if records.isStreaming and watermark is not None:
-        return records.withWatermark("log_time", watermark).dropDuplicatesWithinWatermark(["log_offset"])
-    return records.dropDuplicates(["log_offset"])
+    if records.isStreaming:
+        if watermark is not None:
+            return records.withWatermark("log_time", watermark).dropDuplicatesWithinWatermark(["log_offset"])
+        return records.dropDuplicates(["log_offset"])
+    return records.distinct()
 
 
 def arrival_order(*extra: str) -> Column:
@@ -106,7 +112,7 @@ def read_many_topics(spark: SparkSession, paths: Mapping[str, str], stream: bool
     union = parts[0]
     for df in parts[1:]:
         union = union.unionByName(df)
-    return union.dropDuplicates(["topic", "log_offset"])
+    return union if stream else union.distinct()
 
 
 def topic_subset(records: DataFrame, topics: list[str]) -> DataFrame:
