@@ -29,8 +29,13 @@ def running_sum(
     local = c.withColumn("_local", F.sum(value).over(w))
     totals = c.groupBy(key, "_c").agg(F.sum(value).alias("_tot"))
     wp = Window.partitionBy(key).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
-    before = totals.withColumn("_before", F.coalesce(F.sum("_tot").over(wp), F.lit(0))).drop("_tot")
-    return local.join(before, [key, "_c"], "inner").withColumn(out, F.col("_local") + F.col("_before")).drop("_c", "_local", "_before")
+    before = totals.withColumn("_before", F.coalesce(F.sum("_tot").over(wp), F.lit(0))).select(
+        F.col(key).alias("_bk"), F.col("_c").alias("_bc"), "_before"
+    )
+    # Null keys form a group of their own, so the carry is joined null-safely.
+    cond = F.col(key).eqNullSafe(F.col("_bk")) & (F.col("_c") == F.col("_bc"))
+    joined = local.join(before, cond, "inner")
+    return joined.withColumn(out, F.col("_local") + F.col("_before")).drop("_c", "_local", "_before", "_bk", "_bc")
 
 
 def moving_stats(
