@@ -105,3 +105,6 @@ SELECT log_offset, currency, totalSale, totalSale / {_RATE} AS dollars FROM beer
 BEER_SALES_BY_TYPE = f"""WITH {BEERS}
 SELECT beerType, count(*) AS purchases, CAST(sum(numberCases) AS BIGINT) AS cases, sum(totalSale / {_RATE}) AS dollars
 FROM beers GROUP BY beerType"""
+
+BEER_REJECTS = f"""WITH {BEERS}
+SELECT log_offset, log_time, msg_value, reject_reason AS reason FROM beers_all WHERE reject_reason IS NOT NULL"""

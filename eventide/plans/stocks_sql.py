@@ -220,3 +220,9 @@ LOAD_TOPIC_DEDUP = """SELECT DISTINCT log_offset, log_partition, log_time, msg_k
 READ_MANY_TOPICS = """SELECT DISTINCT 'ticker' AS topic, log_partition, log_offset, log_time, msg_key, msg_value FROM ticker_feed
 UNION ALL
 SELECT DISTINCT 'clicks' AS topic, log_partition, log_offset, log_time, msg_key, msg_value FROM click_feed"""
+
+TRADE_REJECTS = f"""WITH {TRADES}
+SELECT log_offset, log_time, msg_value, reject_reason AS reason FROM trades_raw_all WHERE reject_reason IS NOT NULL"""
+
+CLICK_REJECTS = f"""WITH {CLICKS}
+SELECT log_offset, log_time, msg_value, reject_reason AS reason FROM clicks_all WHERE reject_reason IS NOT NULL"""

@@ -42,3 +42,8 @@ f AS (
 SELECT t.topic, log_offset, parts[1] AS out_key, parts[2] AS out_value
 FROM f, (VALUES ('t1'), ('t2')) t(topic)
 WHERE stripped <> '' AND len(parts) >= 2"""
+
+INGEST_REJECTS = f"""WITH {_LINES},
+f AS (SELECT log_offset, msg_value, string_split(regexp_replace(msg_value, ':+$', ''), ':') AS parts,
+             regexp_replace(msg_value, ':+$', '') AS stripped FROM lines)
+SELECT log_offset, msg_value FROM f WHERE msg_value IS NULL OR stripped = '' OR len(parts) < 2"""
