@@ -16,6 +16,21 @@ from eventide.sources import records as R
 from eventide.sources.topics import distinct_records, read_topic, table_path
 
 
+# Session setting for the time-chunk width, in seconds, of the per-key ordered scans.
+CHUNK_SECONDS_CONF = "spark.eventide.chunkSeconds"
+DEFAULT_CHUNK_SECONDS = 3600
+
+
+def chunk_seconds(spark: SparkSession) -> int:
+    """Time-chunk width for running totals, as-of lookups, sessions and moving averages.
+
+    Results do not depend on it; it sets how finely a busy key is split across
+    tasks. Pick it so the busiest key's rows in one chunk fit a task: an hour
+    suits gigabytes, a minute or less suits a topic of many terabytes.
+    """
+    return int(spark.conf.get(CHUNK_SECONDS_CONF, str(DEFAULT_CHUNK_SECONDS)))
+
+
 def topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Envelopes of topic ``name``, once per record."""
     return distinct_records(read_topic(spark, table_path(tables_dir, name)))

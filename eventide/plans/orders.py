@@ -41,7 +41,9 @@ def _enriched(df: DataFrame, address: str) -> DataFrame:
 def enrich_orders_with_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order with the address current when it arrived; no address, no row."""
     addresses = feeds.topic(spark, tables_dir, "address_log")
-    j = as_of_join(orders(spark, tables_dir), addresses, "msg_key", stream_time="log_time", how="inner")
+    j = as_of_join(
+        orders(spark, tables_dir), addresses, "msg_key", stream_time="log_time", how="inner", chunk_seconds=feeds.chunk_seconds(spark)
+    )
     return _enriched(j, "table_value")
 
 

@@ -194,7 +194,9 @@ REWARD_COLUMNS = ["log_offset", "customerKey", "customerId", "purchaseTotal", "c
 def rewards_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every purchase with the customer's reward points accumulated so far in arrival order."""
     r = rewards(feeds.purchases(spark, tables_dir).where(F.col("customerId").isNotNull())).drop("totalRewardPoints")
-    r = running_sum(r, "customerKey", ["log_time", "log_offset"], "currentRewardPoints", "totalRewardPoints")
+    r = running_sum(
+        r, "customerKey", ["log_time", "log_offset"], "currentRewardPoints", "totalRewardPoints", chunk_seconds=feeds.chunk_seconds(spark)
+    )
     return r.select(*REWARD_COLUMNS)
 
 

@@ -145,7 +145,8 @@ def approx_trade_share_quantiles(spark: SparkSession, tables_dir: str, accuracy:
 
 def trade_sessions(trades: DataFrame, keys: list[str] = SUMMARY_KEYS, aggs: dict | None = None) -> DataFrame:
     """Inactivity sessions of trades per key on event time."""
-    return sessions(trades, keys, "event_time", SESSION_GAP_SECONDS, aggs or {"trade_count": ("count", None)})
+    chunk = feeds.chunk_seconds(trades.sparkSession)
+    return sessions(trades, keys, "event_time", SESSION_GAP_SECONDS, aggs or {"trade_count": ("count", None)}, chunk_seconds=chunk)
 
 
 def session_trade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +219,9 @@ def session_counts_with_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session counts with the industry's latest news as of the session's last trade."""
     s = trade_sessions(feeds.trades(spark, tables_dir)).withColumnRenamed("trade_count", "summaryCount")
     news = feeds.topic(spark, tables_dir, "news_log").select(F.col("msg_key").alias("industry"), "log_time", "log_offset", "msg_value")
-    joined = as_of_join(s, news, "industry", stream_time="session_end", how="left").withColumnRenamed("table_value", "news")
+    joined = as_of_join(
+        s, news, "industry", stream_time="session_end", how="left", chunk_seconds=feeds.chunk_seconds(spark)
+    ).withColumnRenamed("table_value", "news")
     message = F.format_string("%d shares purchased %s related news [%s]", F.col("summaryCount"), F.col("symbol"), F.col("news"))
     return joined.select(*SUMMARY_KEYS, "session_start", "session_end", "summaryCount", "news", message.alias("message"))
 
@@ -282,7 +285,10 @@ def stock_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = feeds.trades(spark, tables_dir).where(F.col("symbol").isNotNull())
     t = t.select("log_offset", "log_time", "symbol", F.col("sharePrice"), F.col("shares"), F.col("shares").cast("double").alias("_vol"))
-    m = moving_stats(t, "symbol", ["log_time", "log_offset"], {"sharePrice": "price", "_vol": "volume"}, MOVING_WINDOW_TRADES)
+    m = moving_stats(
+        t, "symbol", ["log_time", "log_offset"], {"sharePrice": "price", "_vol": "volume"}, MOVING_WINDOW_TRADES,
+        chunk_seconds=feeds.chunk_seconds(spark),
+    )
 
     def deviation(value: Column, prev_avg: Column) -> Column:
         return F.when(prev_avg.isNull(), F.lit(0.0)).otherwise((F.try_divide(value, prev_avg) - 1) * 100)
@@ -303,7 +309,7 @@ def trades_with_ticker_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trade with its symbol's ticker price current when the trade arrived."""
     t = feeds.trades(spark, tables_dir).where(F.col("symbol").isNotNull()).select("log_offset", "log_time", "symbol", "sharePrice")
     ticks = feeds.tickers(spark, tables_dir).select(F.col("msg_key").alias("symbol"), "log_time", "log_offset", "price")
-    j = as_of_join(t, ticks, "symbol", stream_time="log_time", table_value="price", how="left")
+    j = as_of_join(t, ticks, "symbol", stream_time="log_time", table_value="price", how="left", chunk_seconds=feeds.chunk_seconds(spark))
     return j.select("log_offset", "symbol", "sharePrice", F.col("table_value").alias("ticker_price"))
 
 

@@ -201,3 +201,17 @@ def test_text_jobs(spark, folder):
     assert rows(text.split_text_lines(spark, folder), "log_offset", "token_pos", "word")[:3] == [(0, 0, "abcde"), (1, 0, "abcdef"), (3, 0, "a")]
     assert (6, "İ STRASSE") in rows(text.upper_text_lines(spark, folder), "log_offset", "value_upper")
     assert (2, "[lines]: null, null") in rows(text.print_tagged_lines(spark, folder), "log_offset", "line")
+
+
+def test_chunk_width_does_not_change_results(spark, sf0001):
+    from eventide.plans.feeds import CHUNK_SECONDS_CONF
+
+    jobs = [stocks.stock_performance, stocks.session_trade_counts, stocks.trades_with_ticker_price,
+            retail.rewards_running_total, orders.enrich_orders_with_address, stocks.session_counts_with_news]
+    base = {job.__name__: sorted(map(tuple, job(spark, sf0001).collect()), key=str) for job in jobs}
+    spark.conf.set(CHUNK_SECONDS_CONF, "13")
+    try:
+        for job in jobs:
+            assert sorted(map(tuple, job(spark, sf0001).collect()), key=str) == base[job.__name__], job.__name__
+    finally:
+        spark.conf.unset(CHUNK_SECONDS_CONF)
