@@ -65,10 +65,17 @@ def purchase_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects(spark, tables_dir, "purchase_feed", R.PURCHASE)
 
 
-def trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded trades plus ``event_time``: the trade's own time, else ``log_time``."""
-    t = accepted(spark, tables_dir, "trade_feed", R.TRADE)
-    return t.withColumn("event_time", F.coalesce(F.col("transactionTimestamp"), F.col("log_time")))
+def trades(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Decoded trades plus ``event_time``: the trade's own time, else ``log_time``.
+
+    With ``columns``, only those (and ``log_offset``) go through the dedup
+    shuffle; the feed's largest shuffle then moves just what the job reads.
+    """
+    t = R.accepted(decoded(spark, tables_dir, "trade_feed", R.TRADE))
+    t = t.withColumn("event_time", F.coalesce(F.col("transactionTimestamp"), F.col("log_time")))
+    if columns:
+        t = t.select(*dict.fromkeys(["log_offset", *columns]))
+    return distinct_records(t)
 
 
 def trade_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

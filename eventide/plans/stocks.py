@@ -21,6 +21,9 @@ from eventide.sources.topics import arrival_order
 
 # Grouping key of windowed trade counts: the trade summary's (customer, ticker, industry).
 SUMMARY_KEYS = ["customerId", "symbol", "industry"]
+# Trade columns each family of jobs reads; only these pass the dedup shuffle.
+SESSION_COLUMNS = [*SUMMARY_KEYS, "event_time"]
+VOLUME_COLUMNS = ["symbol", "shares", "industry", "log_time"]
 SESSION_GAP_SECONDS = 20
 WINDOW_SECONDS = 20
 HOP_SECONDS = 5
@@ -47,7 +50,7 @@ def trade_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trade_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trade with its event time (own timestamp, else log time)."""
-    return feeds.trades(spark, tables_dir).select("log_offset", "symbol", "event_time")
+    return feeds.trades(spark, tables_dir, ["symbol", "event_time"]).select("log_offset", "symbol", "event_time")
 
 
 def share_volume(trades: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def share_volume(trades: DataFrame) -> DataFrame:
 
 def share_volume_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shares traded per symbol, sales and purchases alike, with its first industry."""
-    return share_volume(feeds.trades(spark, tables_dir)).select("symbol", "shares", "industry")
+    return share_volume(feeds.trades(spark, tables_dir, VOLUME_COLUMNS)).select("symbol", "shares", "industry")
 
 
 def top5(volumes: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -75,7 +78,7 @@ def top5(volumes: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def top5_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which five symbols trade the most shares in each industry?"""
-    return top5(share_volume(feeds.trades(spark, tables_dir)))
+    return top5(share_volume(feeds.trades(spark, tables_dir, VOLUME_COLUMNS)))
 
 
 def top5_report_lines(ranked: DataFrame) -> DataFrame:
@@ -105,7 +108,7 @@ def reduce_stock_transactions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def industry_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades and shares per industry and UTC hour of event time."""
-    t = feeds.trades(spark, tables_dir).where(F.col("industry").isNotNull())
+    t = feeds.trades(spark, tables_dir, ["industry", "event_time", "shares"]).where(F.col("industry").isNotNull())
     return t.groupBy("industry", hour_start(F.col("event_time")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("trades"), F.sum(F.col("shares").cast("long")).alias("shares")
     )
@@ -113,7 +116,8 @@ def industry_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top5_by_industry_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC hour and industry, the five symbols with the most shares traded."""
-    t = feeds.trades(spark, tables_dir).where(F.col("symbol").isNotNull() & F.col("industry").isNotNull())
+    t = feeds.trades(spark, tables_dir, ["symbol", "industry", "event_time", "shares"])
+    t = t.where(F.col("symbol").isNotNull() & F.col("industry").isNotNull())
     sums = t.groupBy(hour_start(F.col("event_time")).alias("hour_start"), "industry", "symbol").agg(
         F.sum(F.col("shares").cast("long")).alias("shares")
     )
@@ -123,7 +127,7 @@ def top5_by_industry_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def symbol_hourly_average_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume-weighted average price per symbol and UTC hour of event time."""
-    t = feeds.trades(spark, tables_dir).where(F.col("symbol").isNotNull())
+    t = feeds.trades(spark, tables_dir, ["symbol", "event_time", "shares", "sharePrice"]).where(F.col("symbol").isNotNull())
     agg = t.groupBy("symbol", hour_start(F.col("event_time")).alias("hour_start")).agg(
         F.sum(F.col("shares").cast("long")).alias("shares"), F.sum(F.col("sharePrice") * F.col("shares")).alias("value")
     )
@@ -132,13 +136,13 @@ def symbol_hourly_average_price(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_distinct_traders_per_symbol(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per symbol (relative std. error ``rsd``)."""
-    t = feeds.trades(spark, tables_dir).where(F.col("symbol").isNotNull())
+    t = feeds.trades(spark, tables_dir, ["symbol", "customerId"]).where(F.col("symbol").isNotNull())
     return t.groupBy("symbol").agg(F.approx_count_distinct("customerId", rsd).cast("long").alias("traders"))
 
 
 def approx_trade_share_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 of trade size per industry (rank error about 1/accuracy)."""
-    t = feeds.trades(spark, tables_dir).where(F.col("industry").isNotNull())
+    t = feeds.trades(spark, tables_dir, ["industry", "shares"]).where(F.col("industry").isNotNull())
     q = t.groupBy("industry").agg(F.percentile_approx("shares", [0.5, 0.9, 0.99], accuracy).alias("_q"))
     return q.select("industry", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
@@ -151,12 +155,12 @@ def trade_sessions(trades: DataFrame, keys: list[str] = SUMMARY_KEYS, aggs: dict
 
 def session_trade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades per (customer, symbol, industry) session closed by 20 s of inactivity."""
-    return trade_sessions(feeds.trades(spark, tables_dir)).select(*SUMMARY_KEYS, "session_start", "session_end", "trade_count")
+    return trade_sessions(feeds.trades(spark, tables_dir, SESSION_COLUMNS)).select(*SUMMARY_KEYS, "session_start", "session_end", "trade_count")
 
 
 def customer_trade_session_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer session (any symbol): total shares, total value and average price."""
-    t = feeds.trades(spark, tables_dir).where(F.col("customerId").isNotNull())
+    t = feeds.trades(spark, tables_dir, ["customerId", "event_time", "shares", "sharePrice"]).where(F.col("customerId").isNotNull())
     t = t.withColumn("_value", F.col("sharePrice") * F.col("shares")).withColumn("_shares", F.col("shares").cast("long"))
     s = trade_sessions(t, ["customerId"], {"totalShares": ("sum", "_shares"), "totalPrice": ("sum", "_value")})
     return s.select(
@@ -177,7 +181,7 @@ def late_trade_session_counts(
     The running maximum is computed per log-time chunk plus a prefix over the
     small table of chunk maxima, so no single task sees the whole feed.
     """
-    t = feeds.trades(spark, tables_dir)
+    t = feeds.trades(spark, tables_dir, [*SESSION_COLUMNS, "log_time"])
     c = t.withColumn("_c", chunk_id(F.col("log_time"), chunk_seconds))
     w = Window.partitionBy("_c").orderBy("log_time", "log_offset").rowsBetween(Window.unboundedPreceding, -1)
     local = c.withColumn("_local_max", F.max("event_time").over(w))
@@ -217,7 +221,7 @@ def latest_customer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_counts_with_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session counts with the industry's latest news as of the session's last trade."""
-    s = trade_sessions(feeds.trades(spark, tables_dir)).withColumnRenamed("trade_count", "summaryCount")
+    s = trade_sessions(feeds.trades(spark, tables_dir, SESSION_COLUMNS)).withColumnRenamed("trade_count", "summaryCount")
     news = feeds.topic(spark, tables_dir, "news_log").select(F.col("msg_key").alias("industry"), "log_time", "log_offset", "msg_value")
     joined = as_of_join(
         s, news, "industry", stream_time="session_end", how="left", chunk_seconds=feeds.chunk_seconds(spark)
@@ -228,7 +232,7 @@ def session_counts_with_news(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_counts_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session counts enriched with the final company and customer names."""
-    s = trade_sessions(feeds.trades(spark, tables_dir)).withColumnRenamed("trade_count", "summaryCount")
+    s = trade_sessions(feeds.trades(spark, tables_dir, SESSION_COLUMNS)).withColumnRenamed("trade_count", "summaryCount")
     companies = latest_company_names(spark, tables_dir).select("symbol", "companyName")
     names = latest_customer_names(spark, tables_dir).select("customerId", "customerName")
     out = lookup_join(s, companies, "symbol", "left")
@@ -249,18 +253,18 @@ def encode_trade_summaries_json(spark: SparkSession, tables_dir: str) -> DataFra
 
 def tumbling_trade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades per (customer, symbol, industry) in epoch-aligned 20 s windows."""
-    return window_counts(feeds.trades(spark, tables_dir), SUMMARY_KEYS, "event_time", WINDOW_SECONDS)
+    return window_counts(feeds.trades(spark, tables_dir, SESSION_COLUMNS), SUMMARY_KEYS, "event_time", WINDOW_SECONDS)
 
 
 def hopping_trade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades per (customer, symbol, industry) in 20 s windows starting every 5 s."""
-    return window_counts(feeds.trades(spark, tables_dir), SUMMARY_KEYS, "event_time", WINDOW_SECONDS, HOP_SECONDS)
+    return window_counts(feeds.trades(spark, tables_dir, SESSION_COLUMNS), SUMMARY_KEYS, "event_time", WINDOW_SECONDS, HOP_SECONDS)
 
 
 def cogroup_clicks_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and 20 s window, its clicks and its trades as two sorted lists."""
     c = feeds.clicks(spark, tables_dir).where(F.col("symbol").isNotNull() & F.col("click_time").isNotNull())
-    t = feeds.trades(spark, tables_dir).where(F.col("symbol").isNotNull())
+    t = feeds.trades(spark, tables_dir, ["symbol", "event_time", "customerId", "shares"]).where(F.col("symbol").isNotNull())
     click_type = "struct<click_time:timestamp,log_offset:bigint,link:string>"
     trade_type = "struct<event_time:timestamp,log_offset:bigint,customerId:string,shares:int>"
     click = F.struct("click_time", "log_offset", "link")
@@ -283,7 +287,7 @@ def stock_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     of the previous 20 prices (0.0 until 20 earlier trades exist, null if that
     mean is 0); ``shareDifferential`` likewise for shares.
     """
-    t = feeds.trades(spark, tables_dir).where(F.col("symbol").isNotNull())
+    t = feeds.trades(spark, tables_dir, ["log_time", "symbol", "sharePrice", "shares"]).where(F.col("symbol").isNotNull())
     t = t.select("log_offset", "log_time", "symbol", F.col("sharePrice"), F.col("shares"), F.col("shares").cast("double").alias("_vol"))
     m = moving_stats(
         t, "symbol", ["log_time", "log_offset"], {"sharePrice": "price", "_vol": "volume"}, MOVING_WINDOW_TRADES,
@@ -307,7 +311,7 @@ def stock_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trades_with_ticker_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trade with its symbol's ticker price current when the trade arrived."""
-    t = feeds.trades(spark, tables_dir).where(F.col("symbol").isNotNull()).select("log_offset", "log_time", "symbol", "sharePrice")
+    t = feeds.trades(spark, tables_dir, ["log_time", "symbol", "sharePrice"]).where(F.col("symbol").isNotNull())
     ticks = feeds.tickers(spark, tables_dir).select(F.col("msg_key").alias("symbol"), "log_time", "log_offset", "price")
     j = as_of_join(t, ticks, "symbol", stream_time="log_time", table_value="price", how="left", chunk_seconds=feeds.chunk_seconds(spark))
     return j.select("log_offset", "symbol", "sharePrice", F.col("table_value").alias("ticker_price"))
