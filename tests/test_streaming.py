@@ -104,3 +104,35 @@ def test_audit_store_is_idempotent_per_batch(spark, sf0001, scratch):
     want = retail.audit_employee_purchases(spark, sf0001)
     assert stored == sorted(r.log_offset for r in want.collect())
     assert spark.read.parquet(store).where("batch_id = 0").count() == 3
+
+
+def test_stock_performance_state_across_batches(spark, sf0001, scratch):
+    from eventide.plans import stocks
+
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    chunks = split_topic(spark, sf0001, "trade_feed", src)
+    feed(chunks[:2], src)
+    run(jobs.run_to_folder(jobs.stock_performance_stream(spark, src, 1), out, "perf", ck))
+    feed(chunks[2:], src)
+    run(jobs.run_to_folder(jobs.stock_performance_stream(spark, src, 1), out, "perf", ck))
+    cols = ["log_offset", "currentAveragePrice", "priceDifferential", "shareDifferential", "currentAverageVolume"]
+
+    def rounded(df):
+        return sorted(tuple(None if v is None else round(v, 6) for v in r) for r in df.select(*cols).collect())
+
+    assert rounded(spark.read.parquet(out)) == rounded(stocks.stock_performance(spark, sf0001))
+
+
+def test_share_volume_and_top5_tables(spark, sf0001, scratch):
+    from eventide.plans import stocks
+
+    src, vol, top, ck = (os.path.join(scratch, x) for x in ("src", "vol", "top", "ck"))
+    chunks = split_topic(spark, sf0001, "trade_feed", src)
+    feed(chunks[:2], src)
+    run(jobs.share_volume_tables(spark, src, vol, top, ck, max_files_per_trigger=1))
+    feed(chunks[2:], src)
+    run(jobs.share_volume_tables(spark, src, vol, top, ck, max_files_per_trigger=1))
+    got = sorted((r.key, r.shares, r.industry) for r in jobs.read_upserted_table(spark, vol).collect())
+    want = sorted((r.symbol, r.shares, r.industry) for r in stocks.share_volume_by_symbol(spark, sf0001).collect())
+    assert got == want
+    assert sorted(map(tuple, jobs.latest_top5(spark, top).collect())) == sorted(map(tuple, stocks.top5_by_industry(spark, sf0001).collect()))
