@@ -257,7 +257,16 @@ def latest_reward_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _correlate(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
-    p = feeds.purchases(spark, tables_dir).where(F.col("customerId").isNotNull() & F.col("purchaseDate").isNotNull())
+    return correlate(feeds.purchases(spark, tables_dir), how)
+
+
+def correlate(purchases: DataFrame, how: str = "inner") -> DataFrame:
+    """Coffee/electronics pairs of one customer within 20 minutes, on a batch or a stream.
+
+    On a stream the purchases must carry a watermark on ``purchaseDate``; it
+    bounds the join state and releases unmatched rows once their window closes.
+    """
+    p = purchases.where(F.col("customerId").isNotNull() & F.col("purchaseDate").isNotNull())
     route = route_column(F.col("department"))
     coffee = p.where(route == COFFEE).select(
         "customerId", F.col("log_offset").alias("coffee_offset"), F.col("itemPurchased").alias("_ci"),

@@ -136,3 +136,58 @@ def test_share_volume_and_top5_tables(spark, sf0001, scratch):
     want = sorted((r.symbol, r.shares, r.industry) for r in stocks.share_volume_by_symbol(spark, sf0001).collect())
     assert got == want
     assert sorted(map(tuple, jobs.latest_top5(spark, top).collect())) == sorted(map(tuple, stocks.top5_by_industry(spark, sf0001).collect()))
+
+
+def test_stream_sessions_drop_only_clearly_late_trades(spark, scratch):
+    import datetime as dt
+
+    from eventide.sources.topics import ENVELOPE
+    from tests.topics import trade
+
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    day = dt.datetime(2026, 5, 4)
+    batches = [[10 * 60], [11 * 60], [11 * 60 + 1], [10 * 60 + 1, 10 * 60 + 55], [24 * 60]]
+    offset = 0
+    for minutes in batches:
+        rows = []
+        for m in minutes:
+            ts = day + dt.timedelta(minutes=m)
+            rows.append((offset, 0, ts, "AAAA", trade(ts=ts)))
+            offset += 1
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(src)
+    stream = jobs.session_counts_stream(spark, src, "15 minutes", max_files_per_trigger=1)
+    run(jobs.run_to_folder(stream, out, "sessions", ck))
+    got = sorted((r.session_start, r.trade_count) for r in spark.read.parquet(out).collect())
+    at = [day + dt.timedelta(minutes=m) for m in (10 * 60, 10 * 60 + 55, 11 * 60, 11 * 60 + 1)]
+    assert got == [(t, 1) for t in at]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_correlation_stream(spark, scratch, how):
+    import datetime as dt
+
+    from eventide.sources.topics import ENVELOPE
+    from tests.topics import purchase
+
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    t0 = dt.datetime(2026, 5, 4, 10, 0, 0)
+    later = t0 + dt.timedelta(days=1)
+    batches = [
+        [purchase(dept="Coffee", item="Latte", price=4.0, date=t0), purchase(customer="CU2", dept="coffee", item="Tea", date=t0)],
+        [purchase(dept="Electronics", item="Radio", price=100.0, date=t0 - dt.timedelta(minutes=20)),
+         purchase(dept="Electronics", item="Radio", price=100.0, date=t0 + dt.timedelta(minutes=20, seconds=1))],
+        [purchase(customer="CU9", dept="coffee", date=later), purchase(customer="CU9", dept="electronics", date=later)],
+    ]
+    offset = 0
+    for values in batches:
+        rows = []
+        for v in values:
+            rows.append((offset, 0, t0, None, v))
+            offset += 1
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(src)
+    stream = jobs.correlation_stream(spark, src, how, "1 hour", max_files_per_trigger=1)
+    run(jobs.run_to_folder(stream, out, "correlation", ck))
+    got = sorted((r.coffee_offset, r.electronics_offset, r.totalAmount) for r in spark.read.parquet(out).collect()
+                 if r.customerId != "CU9")
+    want = [(0, 2, 104.0)] + ([(1, None, 4.0)] if how == "left" else [])
+    assert got == want
