@@ -31,9 +31,15 @@ def chunk_seconds(spark: SparkSession) -> int:
     return int(spark.conf.get(CHUNK_SECONDS_CONF, str(DEFAULT_CHUNK_SECONDS)))
 
 
-def topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Envelopes of topic ``name``, once per record."""
-    return distinct_records(read_topic(spark, table_path(tables_dir, name)))
+def topic(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Envelopes of topic ``name``, once per record.
+
+    With ``columns``, only those (and ``log_offset``) are read and shuffled.
+    """
+    records = read_topic(spark, table_path(tables_dir, name))
+    if columns:
+        records = records.select(*dict.fromkeys(["log_offset", *columns]))
+    return distinct_records(records)
 
 
 def raw_topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -24,7 +24,7 @@ def latest_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    o = feeds.topic(spark, tables_dir, "order_feed")
+    o = feeds.topic(spark, tables_dir, "order_feed", ["log_time", "msg_key", "msg_value"])
     return o.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull())
 
 
@@ -40,7 +40,8 @@ def _enriched(df: DataFrame, address: str) -> DataFrame:
 
 def enrich_orders_with_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order with the address current when it arrived; no address, no row."""
-    addresses = feeds.topic(spark, tables_dir, "address_log")
+    # Copies of a changelog record cannot change which record is current.
+    addresses = feeds.raw_topic(spark, tables_dir, "address_log")
     j = as_of_join(
         orders(spark, tables_dir), addresses, "msg_key", stream_time="log_time", how="inner", chunk_seconds=feeds.chunk_seconds(spark)
     )

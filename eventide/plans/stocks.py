@@ -195,7 +195,7 @@ def late_trade_session_counts(
 
 
 def latest_news(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_per_key(feeds.topic(spark, tables_dir, "news_log"))
+    return latest_per_key(feeds.raw_topic(spark, tables_dir, "news_log"))
 
 
 def latest_news_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,14 +207,14 @@ def latest_news_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current company name per symbol, deletes applied."""
-    return latest_per_key(feeds.topic(spark, tables_dir, "company_log")).select(
+    return latest_per_key(feeds.raw_topic(spark, tables_dir, "company_log")).select(
         F.col("msg_key").alias("symbol"), F.col("msg_value").alias("companyName"), "log_offset"
     )
 
 
 def latest_customer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current customer name per trader id, deletes applied."""
-    return latest_per_key(feeds.topic(spark, tables_dir, "customer_names")).select(
+    return latest_per_key(feeds.raw_topic(spark, tables_dir, "customer_names")).select(
         F.col("msg_key").alias("customerId"), F.col("msg_value").alias("customerName"), "log_offset"
     )
 
@@ -222,7 +222,7 @@ def latest_customer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_counts_with_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session counts with the industry's latest news as of the session's last trade."""
     s = trade_sessions(feeds.trades(spark, tables_dir, SESSION_COLUMNS)).withColumnRenamed("trade_count", "summaryCount")
-    news = feeds.topic(spark, tables_dir, "news_log").select(F.col("msg_key").alias("industry"), "log_time", "log_offset", "msg_value")
+    news = feeds.raw_topic(spark, tables_dir, "news_log").select(F.col("msg_key").alias("industry"), "log_time", "log_offset", "msg_value")
     joined = as_of_join(
         s, news, "industry", stream_time="session_end", how="left", chunk_seconds=feeds.chunk_seconds(spark)
     ).withColumnRenamed("table_value", "news")
@@ -319,7 +319,7 @@ def trades_with_ticker_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_ticker_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ticker topic as a table: each symbol's latest price, deletes applied."""
-    last = latest_per_key(feeds.topic(spark, tables_dir, "ticker_feed"))
+    last = latest_per_key(feeds.raw_topic(spark, tables_dir, "ticker_feed"))
     return last.select(
         F.col("msg_key").alias("symbol"), F.from_json("msg_value", "price double")["price"].alias("price"), "log_offset"
     )
@@ -359,7 +359,7 @@ def click_counts_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_topic_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trade topic once per record, payloads untouched."""
-    return feeds.topic(spark, tables_dir, "trade_feed")
+    return feeds.topic(spark, tables_dir, "trade_feed").select("log_offset", "log_partition", "log_time", "msg_key", "msg_value")
 
 
 def read_many_topics(spark: SparkSession, tables_dir: str) -> DataFrame:

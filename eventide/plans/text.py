@@ -15,7 +15,8 @@ INGEST_TOPICS = ["t1", "t2"]
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.topic(spark, tables_dir, "text_lines")
+    """Text records once each: ``log_offset, msg_key, msg_value``."""
+    return feeds.topic(spark, tables_dir, "text_lines", ["msg_key", "msg_value"])
 
 
 def copy_text_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
