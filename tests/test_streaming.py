@@ -191,3 +191,15 @@ def test_correlation_stream(spark, scratch, how):
                  if r.customerId != "CU9")
     want = [(0, 2, 104.0)] + ([(1, None, 4.0)] if how == "left" else [])
     assert got == want
+
+
+def test_user_code_on_a_stream_equals_batch(spark, sf0001, scratch):
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    chunks = split_topic(spark, sf0001, "text_lines", src)
+    feed(chunks[:2], src)
+    run(jobs.filter_with_user_code(spark, src, out, text.forward_long_values, ck, max_files_per_trigger=1))
+    feed(chunks[2:], src)
+    run(jobs.filter_with_user_code(spark, src, out, text.forward_long_values, ck, max_files_per_trigger=1))
+    got = sorted(map(tuple, spark.read.parquet(out).select("log_offset", "msg_key", "msg_value").collect()), key=str)
+    want = sorted(map(tuple, text.filter_long_lines(spark, sf0001).collect()), key=str)
+    assert got == want
