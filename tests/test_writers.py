@@ -33,3 +33,20 @@ def test_retail_stream_resumes_without_copies(spark, sf0001, tmp_path):
     assert got == want
     total = sum(spark.read.parquet(os.path.join(out, name)).count() for name, n in want.items() if n)
     assert total == sum(want.values())
+
+
+def test_batch_fan_out_writes_every_output_once(spark, sf0001, tmp_path):
+    counts = retail.run_retail_job(spark, sf0001, str(tmp_path))
+    want = {r.output: r.rows for r in retail.retail_fanout_counts(spark, sf0001).collect()}
+    assert counts == want
+
+
+def test_many_topics_tagged_and_counted_once(spark, sf0001):
+    both = stocks.read_many_topics(spark, sf0001)
+    per_topic = {r.topic: r["count"] for r in both.groupBy("topic").count().collect()}
+    from eventide.plans import feeds
+
+    assert per_topic == {
+        "ticker": feeds.topic(spark, sf0001, "ticker_feed").count(),
+        "clicks": feeds.topic(spark, sf0001, "click_feed").count(),
+    }
