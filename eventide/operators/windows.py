@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from eventide.functions.timefn import chunk_id
 
 
-def _null_safe_keys(keys: list[str]) -> list:
-    return [F.col(k) for k in keys]
-
-
 def sessions(
     df: DataFrame,
     keys: list[str],

@@ -56,7 +56,8 @@ def mask_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return masked(feeds.purchases(spark, tables_dir)).select("log_offset", *PURCHASE_FIELDS)
 
 
-def amount(purchases_cols=None) -> Column:
+def amount() -> Column:
+    """Purchase amount: unit price times quantity, in double arithmetic."""
     return F.col("price") * F.col("quantity")
 
 

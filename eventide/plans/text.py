@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import longer_than, split_like_java, tagged_line, word_tokens
@@ -72,7 +72,8 @@ def print_tagged_lines(spark: SparkSession, tables_dir: str, label: str = TAP_LA
     return t.select("log_offset", tagged_line(label, F.col("msg_key"), F.col("msg_value")).alias("line"))
 
 
-def keyed_fields(value) -> "F.Column":
+def keyed_fields(value: Column) -> Column:
+    """Fields of a ``key:value`` line: split on every colon, trailing empty fields dropped."""
     return split_like_java(value, ":")
 
 
