@@ -187,7 +187,7 @@ def late_trade_session_counts(
     local = c.withColumn("_local_max", F.max("event_time").over(w))
     chunk_max = c.groupBy("_c").agg(F.max("event_time").alias("_m"))
     before = chunk_max.withColumn("_before", F.max("_m").over(Window.orderBy("_c").rowsBetween(Window.unboundedPreceding, -1))).drop("_m")
-    stamped = local.join(F.broadcast(before), "_c").withColumn("_stream_time", F.greatest("_local_max", "_before"))
+    stamped = lookup_join(local, before, "_c", "inner").withColumn("_stream_time", F.greatest("_local_max", "_before"))
     on_time = stamped.where(
         F.col("_stream_time").isNull() | (F.col("event_time") >= F.col("_stream_time") - F.expr(f"INTERVAL {retention_seconds} SECONDS"))
     ).drop("_c", "_local_max", "_before", "_stream_time")

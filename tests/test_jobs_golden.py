@@ -215,3 +215,13 @@ def test_chunk_width_does_not_change_results(spark, sf0001):
             assert sorted(map(tuple, job(spark, sf0001).collect()), key=str) == base[job.__name__], job.__name__
     finally:
         spark.conf.unset(CHUNK_SECONDS_CONF)
+
+
+def test_late_trades_dropped_only_beyond_retention(spark, folder):
+    # Trades arrive at 10:00, 11:00, 11:01, then late ones at 10:01 and 10:55 (event times).
+    minutes = [600, 660, 661, 601, 655]
+    write_topic(spark, folder, "trade_feed", [
+        (i, T0 + dt.timedelta(minutes=100 + i), "AAAA", trade(ts=T0.replace(hour=0) + dt.timedelta(minutes=m))) for i, m in enumerate(minutes)
+    ])
+    got = sorted((r.session_start.strftime("%H:%M"), r.trade_count) for r in stocks.late_trade_session_counts(spark, folder).collect())
+    assert got == [("10:00", 1), ("10:55", 1), ("11:00", 1), ("11:01", 1)]
