@@ -44,12 +44,35 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path)
 
 
-def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a topic folder as a stream of envelopes, starting at the earliest file."""
+def read_topic_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, starting: str = "earliest"
+) -> DataFrame:
+    """Read a topic folder as a stream of envelopes.
+
+    ``starting="earliest"`` delivers every record; ``"latest"`` only records
+    appended after the stream is defined: the highest offset present at that
+    moment is captured once and earlier offsets are filtered out.
+    """
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    if starting == "latest":
+        stream = stream.where(F.col("log_offset") > F.lit(_highest_offset(spark, path)))
+    elif starting != "earliest":
+        raise ValueError(f"starting must be 'earliest' or 'latest', not {starting!r}")
+    return stream
+
+
+def _highest_offset(spark: SparkSession, path: str) -> int:
+    """Highest ``log_offset`` in a topic folder, -1 when it holds no records yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        highest = read_topic(spark, path).agg(F.max("log_offset")).first()[0]
+    except AnalysisException:
+        return -1
+    return -1 if highest is None else int(highest)
 
 
 def read_kafka_topics(spark: SparkSession, servers: str, topics: list[str], starting: str = "earliest") -> DataFrame:

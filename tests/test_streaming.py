@@ -203,3 +203,18 @@ def test_user_code_on_a_stream_equals_batch(spark, sf0001, scratch):
     got = sorted(map(tuple, spark.read.parquet(out).select("log_offset", "msg_key", "msg_value").collect()), key=str)
     want = sorted(map(tuple, text.filter_long_lines(spark, sf0001).collect()), key=str)
     assert got == want
+
+
+def test_stream_from_latest_skips_existing_records(spark, sf0001, scratch):
+    from eventide.sources.topics import read_topic_stream
+
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    chunks = split_topic(spark, sf0001, "text_lines", src)
+    feed(chunks[:2], src)
+    stream = read_topic_stream(spark, src, starting="latest")
+    feed(chunks[2:], src)
+    run(jobs.run_to_folder(stream, out, "latest", ck))
+    got = spark.read.parquet(out)
+    newest_before = max(r.log_offset for c in chunks[:2] for r in c.select("log_offset").collect())
+    assert got.count() == sum(c.where(f"log_offset > {newest_before}").count() for c in chunks)
+    assert got.agg(F.min("log_offset")).first()[0] > newest_before
