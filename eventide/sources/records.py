@@ -129,10 +129,22 @@ def decode(records: DataFrame, record: RecordType, value_col: str = "msg_value")
         raw = p[name]
         bad_date = bad_date | (raw.isNotNull() & parse_payload_date(raw).isNull())
 
+    # The JSON reader turns an object or array in a string field into its text;
+    # such a field has the wrong type. The raw payload is only inspected when a
+    # decoded string starts like one.
+    nested_string = F.lit(False)
+    for name, dtype in record.fields:
+        if dtype == T.StringType() and name not in record.date_fields:
+            text = p[name]
+            looks_nested = text.startswith("{") | text.startswith("[")
+            nested_string = nested_string | F.when(
+                looks_nested, value.rlike('"' + name + r'"\s*:\s*[\{\[]')
+            ).otherwise(F.lit(False))
+
     reason = (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(p.isNull() | ~_looks_like_object(value), F.lit("not a JSON object"))
-        .when(p["_corrupt"].isNotNull(), F.lit("malformed JSON or a field of the wrong type"))
+        .when(p["_corrupt"].isNotNull() | nested_string, F.lit("malformed JSON or a field of the wrong type"))
         .when(bad_date, F.lit("date in an unaccepted form"))
     )
 

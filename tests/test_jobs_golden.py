@@ -41,12 +41,14 @@ def test_decode_purchases_defaults_rejects_and_copies(spark, folder):
         (5, at(5), None, purchase(item="Tea &amp; cake", extra_field=1)),
         (6, at(6), None, '{"quantity": "3"}'),
         (7, at(7), None, '{"purchaseDate": "2026-05-04"}'),
+        (8, at(8), None, '{"firstName": {"given": "Ann"}, "price": 1.0}'),
+        (9, at(9), None, '{"firstName": "{Ann}", "itemPurchased": "[boxed]"}'),
     ])
     got = rows(retail.decode_purchases(spark, folder), "log_offset", "quantity", "itemPurchased")
-    assert got == [(0, 0, "Mug"), (5, 1, "Tea &amp; cake")]
-    assert [r[0] for r in rows(retail.purchase_rejects(spark, folder), "log_offset")] == [1, 3, 4, 6, 7]
+    assert got == [(0, 0, "Mug"), (5, 1, "Tea &amp; cake"), (9, 0, "[boxed]")]
+    assert [r[0] for r in rows(retail.purchase_rejects(spark, folder), "log_offset")] == [1, 3, 4, 6, 7, 8]
     counts = dict(rows(retail.retail_fanout_counts(spark, folder), "output", "rows"))
-    assert counts["rejects"] == 5 and counts["patterns"] == 2 and counts["coffee"] == 2
+    assert counts["rejects"] == 6 and counts["patterns"] == 3 and counts["coffee"] == 2
 
 
 def test_rewards_truncate_before_summing(spark, folder):
