@@ -63,16 +63,22 @@ def labelled_lines(df: DataFrame, label: str, key: Column, value: Column, *extra
     return df.select(*extra, tagged_line(label, key, value).alias("line"))
 
 
-def tap(df: DataFrame, label: str, key: Column, value: Column, printer: Callable[[str], None] = print) -> DataFrame:
-    """Print a labelled rendering of a streaming DataFrame and return it unchanged.
+def tap(df: DataFrame, label: str, key: Column, value: Column, sink: str = "console", name: str | None = None, trigger_once: bool = False):
+    """Start a labelled rendering of a streaming DataFrame as its own query.
 
-    The tap is a separate console query; the returned DataFrame continues to
-    its other outputs untouched.
+    The tap only reads ``df``; ``df`` itself continues unchanged to its other
+    outputs. ``sink`` is ``console`` for inspection or ``memory`` (with
+    ``name``) to query the lines. Returns the tap's streaming query.
     """
     lines = labelled_lines(df, label, key, value)
-    if df.isStreaming:
-        lines.writeStream.format("console").option("truncate", "false").start()
-    return df
+    writer = lines.writeStream.format(sink).outputMode("append")
+    if sink == "console":
+        writer = writer.option("truncate", "false")
+    if name:
+        writer = writer.queryName(name)
+    if trigger_once:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def observe_counts(df: DataFrame, name: str) -> DataFrame:

@@ -218,3 +218,16 @@ def test_stream_from_latest_skips_existing_records(spark, sf0001, scratch):
     newest_before = max(r.log_offset for c in chunks[:2] for r in c.select("log_offset").collect())
     assert got.count() == sum(c.where(f"log_offset > {newest_before}").count() for c in chunks)
     assert got.agg(F.min("log_offset")).first()[0] > newest_before
+
+
+def test_labelled_tap_on_a_stream(spark, sf0001, scratch):
+    from eventide.sources.sinks import tap
+    from eventide.sources.topics import distinct_records, read_topic_stream
+
+    src = os.path.join(scratch, "src")
+    feed(split_topic(spark, sf0001, "text_lines", src), src)
+    stream = distinct_records(read_topic_stream(spark, src))
+    run(tap(stream, "lines", F.col("msg_key"), F.col("msg_value"), sink="memory", name="tapped_lines", trigger_once=True))
+    got = sorted(r.line for r in spark.sql("SELECT line FROM tapped_lines").collect())
+    want = sorted(r.line for r in text.print_tagged_lines(spark, sf0001).collect())
+    assert got == want
