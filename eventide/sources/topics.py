@@ -135,7 +135,7 @@ def read_many_topics(spark: SparkSession, paths: Mapping[str, str], stream: bool
     union = parts[0]
     for df in parts[1:]:
         union = union.unionByName(df)
-    return union if stream else union.distinct()
+    return union.dropDuplicates(["topic", "log_offset"]) if stream else union.distinct()
 
 
 def topic_subset(records: DataFrame, topics: list[str]) -> DataFrame:

@@ -231,3 +231,18 @@ def test_labelled_tap_on_a_stream(spark, sf0001, scratch):
     got = sorted(r.line for r in spark.sql("SELECT line FROM tapped_lines").collect())
     want = sorted(r.line for r in text.print_tagged_lines(spark, sf0001).collect())
     assert got == want
+
+
+def test_many_topics_on_one_stream(spark, sf0001, scratch):
+    from eventide.plans import stocks
+    from eventide.sources.topics import read_many_topics
+
+    ticker, clicks, out, ck = (os.path.join(scratch, x) for x in ("ticker", "clicks", "out", "ck"))
+    feed(split_topic(spark, sf0001, "ticker_feed", ticker), ticker)
+    feed(split_topic(spark, sf0001, "click_feed", clicks), clicks)
+    stream = read_many_topics(spark, {"ticker": ticker, "clicks": clicks}, stream=True)
+    run(jobs.run_to_folder(stream, out, "many", ck))
+    cols = ["topic", "log_partition", "log_offset", "log_time", "msg_key", "msg_value"]
+    got = spark.read.parquet(out).select(*cols)
+    want = stocks.read_many_topics(spark, sf0001)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
