@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -49,3 +50,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """``df``, computed now and kept in the shared folder, so later reads and lost executors don't repeat the work."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is not in ``ids``, a table of one column of the same name.
+
+    The ids are written first: Spark then knows their size, and sends them to
+    the documents instead of moving texts while they are few.
+    """
+    folder = f"{shared_folder(docs.sparkSession)}/ids-{uuid.uuid4()}"
+    ids.write.parquet(folder)
+    return docs.join(docs.sparkSession.read.parquet(folder), ids.columns, "left_anti").select(docs.columns)

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import map_column
+from eventide.llm.batches import map_column, without
 
 #: Labelled documents, and words of each language, that the network learns from.
 SAMPLE_DOCS, SAMPLE_WORDS = 3000, 40_000
@@ -206,8 +206,8 @@ def languages(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
 
 
-def keep_identified(spark: SparkSession, docs: DataFrame, tables: str, least: float = 0.5) -> DataFrame:
+def keep_identified(spark: SparkSession, docs: DataFrame, tables: str, least: float = 0.4) -> DataFrame:
     """The documents that hold text of one language: those labelled with at least ``least`` of their letters."""
     found = identify(docs, docs.where(fold("doc_id", 3) != 1))
     rejected = found.where((F.col("lang_pred") == "und") | (F.col("score") < least)).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    return without(docs, rejected)

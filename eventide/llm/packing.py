@@ -130,6 +130,11 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     return once.where("full").unionByName(left.mapInArrow(second, schema)).drop("full", *([] if with_ids else ["ids"]))
 
 
+def pack_for_training(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Places of the documents in sequences of 2048 tokens."""
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Where does each document go when the corpus is packed into sequences of 2048 tokens?"""
-    return pack(spark.read.parquet(f"{tables}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack_for_training(spark, spark.read.parquet(f"{tables}/documents.parquet"), tables)

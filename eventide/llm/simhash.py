@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import cut_lineage, map_column
+from eventide.llm.batches import cut_lineage, map_column, without
 from eventide.llm.components import connected_components, smallest_linked
 
 #: Fingerprints that the upper splits are fitted on, and those wanted in a shard and in a leaf.
@@ -143,5 +143,4 @@ def document_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest id."""
-    copies = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    return without(docs, near_duplicates(docs).where("component_id <> doc_id").select("doc_id"))

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import map_column
+from eventide.llm.batches import map_column, without
 from eventide.llm.language import fold, sigmoid
 
 #: Labelled documents of each class that the model learns from.
@@ -158,4 +158,4 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
 def keep_clean(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents that are less likely toxic than not."""
     model = train(docs, spark.read.parquet(f"{tables}/labels.parquet").where(fold("doc_id", 5) != 0))
-    return docs.join(score(docs, model).where("score >= 0.5").select("doc_id"), "doc_id", "left_anti")
+    return without(docs, score(docs, model).where("score >= 0.5").select("doc_id"))
