@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from eventide.llm.batches import map_column
 
 #: Words of which every notice has one; lines without any are never compressed.
-CUE = r"licen[sc]e|copyright|permission is hereby|redistribution|public domain|all rights reserved"
+CUE = r"licen[sc]e|copyright|permission\s+is\s+hereby|redistribution|public domain|all rights reserved"
 #: Templates compared word by word, and the share of a template's words that may differ.
 COMPARED, DIFFERENT = 4, 0.1
+#: Characters that a notice may have before its first cue.
+BEFORE = 250
 
 #: Customary wordings of notices, by SPDX identifier.
 TEMPLATES = {
@@ -117,32 +119,36 @@ def templates() -> list[Template]:
 
 def notices(text: str) -> list[dict]:
     """The notices in a text, in order; each stretch belongs to the template of which it holds most words."""
-    found, done, longest = [], 0, 2 * max(len(t.words) for t in templates())
+    found, done, longest = [], 0, max(len(t.words) for t in templates())
     for cue in re.finditer(CUE, text, re.IGNORECASE):
         if cue.start() < done:
             continue
-        # A block begins with the cue's line, or 60 characters before it in a long one, and ends with the paragraph.
-        start = max(done, text.rfind("\n", 0, cue.start()) + 1, cue.start() - 60)
-        stop = text.find("\n\n", cue.end())
-        block = text[start : min(stop if stop >= 0 else len(text), start + 12 * longest)]
-        spans = list(WORD.finditer(block))[:longest]
+        start = max(done, cue.start() - BEFORE)
+        spans = list(WORD.finditer(text, start, cue.start() + 12 * longest))
         words = [s[0].lower() for s in spans]
-        plain: dict[int, tuple[bytes, int]] = {}
-
-        def saved(t: Template) -> float:
-            """The bytes that the template spares, as a share of its own size compressed."""
-            n = int(1.2 * len(t.words)) + 12
-            if n not in plain:
-                content = " ".join(words[:n]).encode()
-                plain[n] = content, len(zstandard.compress(content))
-            return (plain[n][1] - len(t.with_it.compress(plain[n][0]))) / t.size
-
-        ranked = sorted(((saved(t), t) for t in templates()), key=lambda x: -x[0])[:COMPARED]
-        fitting = [(len(t.words), share, t.license, d) for share, t in ranked if (d := t.difference(words))]
-        if fitting:  # most words found, then fewest added, then most saved
-            _, share, name, (first, end, missing, added) = max(fitting, key=lambda x: (x[0] - len(x[3][2]), -len(x[3][2]) - len(x[3][3]), x[1]))
-            done = start + spans[end - 1].end()
-            found.append({"license": name, "start": start + spans[first].start(), "end": done, "saved": share, "missing": missing, "added": added})
+        at = next((i for i, s in enumerate(spans) if s.end() > cue.start()), 0)
+        alone: dict[int, tuple[int, bytes, int]] = {}
+        ranked = []
+        for template in templates():
+            n = len(template.words)
+            if n not in alone:  # the words around the cue that a notice of this length may have
+                first = max(0, at - n)
+                block = " ".join(words[first : at + n]).encode()
+                alone[n] = first, block, len(zstandard.compress(block))
+            first, block, size = alone[n]
+            ranked.append(((size - len(template.with_it.compress(block))) / template.size, first, template))
+        ranked.sort(key=lambda x: -x[0])
+        fitting = []
+        for saved, first, template in ranked[:COMPARED]:
+            difference = template.difference(words[first : at + len(template.words)])
+            if difference and difference[0] <= at - first < difference[1]:
+                begin, end, missing, added = difference
+                # Best: most words found, then fewest missing or added, then most saved.
+                fitting.append(((len(template.words) - len(missing), -len(missing) - len(added), saved), template.license, first + begin, first + end, missing, added))
+        if fitting:
+            (_, _, saved), name, begin, end, missing, added = max(fitting, key=lambda x: x[0])
+            done = spans[end - 1].end()
+            found.append({"license": name, "start": spans[begin].start(), "end": done, "saved": saved, "missing": missing, "added": added})
     return found
 
 
