@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventide.llm.batches import map_column, without
 
 #: Labelled documents, and words of each language, that the network learns from.
-SAMPLE_DOCS, SAMPLE_WORDS = 3000, 40_000
+SAMPLE_DOCS, SAMPLE_WORDS = 2000, 40_000
 #: Bytes the network reads at once; longer words are read in pieces.
 WINDOW = 16
 HIDDEN, STEPS, BATCH = 20, 350, 512
@@ -161,11 +161,11 @@ class Identifier:
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ByteNetwork | None:
     """Fits the network on words of at most ``SAMPLE_DOCS`` documents, the same ones each time.
 
-    Texts of the sample over 20,000 characters are left out. Without any
+    Texts of the sample over 10,000 characters are left out. Without any
     labelled text there is no network.
     """
     rows = labelled.select(labelled[id_col].alias("id"), labelled[text_col].alias("text"), labelled[lang_col].alias("lang"))
-    rows = rows.where("lang is not null and length(text) between 1 and 20000")
+    rows = rows.where("lang is not null and length(text) between 1 and 10000")
     ids = [r.id for r in rows.select("id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS).collect()]
     words: dict[str, list[str]] = {}
     for r in rows.where(F.col("id").isin(ids)).orderBy("id").select("text", "lang").collect():

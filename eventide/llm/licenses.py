@@ -140,7 +140,7 @@ def notices(text: str) -> list[dict]:
         ranked.sort(key=lambda x: -x[0])
         fitting = []
         for saved, first, template in ranked[:COMPARED]:
-            difference = template.difference(words[first : at + len(template.words)])
+            difference = template.difference(words[first : at + int(len(template.words) * (1 + DIFFERENT))])
             if difference and difference[0] <= at - first < difference[1]:
                 begin, end, missing, added = difference
                 # Best: most words found, then fewest missing or added, then most saved.

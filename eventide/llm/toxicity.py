@@ -66,39 +66,34 @@ class SentenceModel:
 
 def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> SentenceModel:
     """Gradient descent on the noisy-or likelihood. ``weight``: how many documents each one stands for."""
-    of_word: dict[str, list[str]] = {}
-    sentences: list[tuple[int, set[str]]] = []
+    number: dict[str, int] = {}
+    of_word: dict[str, list[int]] = {}
+    doc_of, in_sentences = [], []  # features as numbers: their names would fill the memory
     for doc, text in enumerate(texts):
         for found in SENTENCE.findall(text):
-            in_sentence: set[str] = set()
-            for word in found.split(" "):
+            words = found.split(" ")
+            for word in words:
                 if word not in of_word:
-                    of_word[word] = features(word)
-                in_sentence.update(of_word[word])
-            sentences.append((doc, in_sentence))
-    in_doc: list[set[str]] = [set() for _ in texts]
-    for doc, found in sentences:
-        in_doc[doc] |= found
-    number: dict[str, int] = {}
-    for found in in_doc:
-        for f in found:
-            number.setdefault(f, len(number))
-    seen = np.zeros((2, len(number)))
-    for label, found in zip(toxic.tolist(), in_doc, strict=True):
-        seen[label, [number[f] for f in found]] += 1
+                    of_word[word] = [number.setdefault(f, len(number)) for f in features(word)]
+            doc_of.append(doc)
+            in_sentences.append(np.array(sorted({f for word in words for f in of_word[word]}), "i4"))
+    doc_of = np.array(doc_of, int)
+    in_sentence = np.repeat(np.arange(len(in_sentences)), [len(x) for x in in_sentences])
+    of_feature = np.concatenate([np.zeros(0, "i4"), *in_sentences])
+    in_doc = np.unique(doc_of[in_sentence] * max(1, len(number)) + of_feature)
+    seen = np.stack([np.bincount(in_doc[toxic[in_doc // max(1, len(number))] == label] % max(1, len(number)), minlength=len(number)) for label in (0, 1)])
     docs = np.maximum(np.bincount(toxic, minlength=2), 1)[:, None]
     rate, both = seen / docs, (seen.sum(0) + 1) / (docs.sum() + 2)
     tied = np.abs(rate[1] - rate[0]) > STANDARD_ERRORS * np.sqrt(both * (1 - both) * (1 / docs).sum())
-    kept = {f: k for k, f in enumerate(f for f, i in number.items() if tied[i])}
+    place, kept = np.cumsum(tied) - 1, {f: k for k, f in enumerate(f for f, i in number.items() if tied[i])}
+    used = tied[of_feature]
+    in_sentence, of_feature = in_sentence[used], place[of_feature[used]]
 
-    doc_of = np.array([d for d, _ in sentences], int)
-    at = [(s, kept[f]) for s, (_, found) in enumerate(sentences) for f in found if f in kept]
-    in_sentence, of_feature = (np.array(x, int) for x in zip(*at, strict=True)) if at else (np.zeros(0, int),) * 2
     w, bias = np.zeros(len(kept)), -6.0
     first, second = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
     share = weight / weight.sum()
     for step in range(1, STEPS + 1):
-        z = bias + np.bincount(in_sentence, w[of_feature], len(sentences))
+        z = bias + np.bincount(in_sentence, w[of_feature], len(doc_of))
         p = sigmoid(z)
         clean = math.log1p(-LEAK) - np.bincount(doc_of, np.logaddexp(0, z), len(texts))
         probability = np.maximum(-np.expm1(clean), 1e-9)
@@ -115,12 +110,12 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> SentenceMode
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> SentenceModel:
     """Fits the model on at most ``SAMPLE`` labelled documents of each class, the same ones each time.
 
-    Texts of the sample over 20,000 characters are left out.
+    Texts of the sample over 10,000 characters are left out.
     """
     labelled = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("toxic")).where("toxic in (0, 1)").distinct()
     sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     of = {r.id: r.toxic for label in sizes for r in labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()}
-    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).where(F.col("id").isin(list(of)) & F.expr("length(text) between 1 and 20000"))
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).where(F.col("id").isin(list(of)) & F.expr("length(text) between 1 and 10000"))
     rows = texts.orderBy("id").collect()
     toxic = np.array([of[r.id] for r in rows], int)
     taken = np.bincount(toxic, minlength=2)
