@@ -8,28 +8,14 @@ from pyspark.sql import types as T
 
 from eventide.functions.timefn import chunk_id
 
-# Row-count bound under which a lookup table is replicated to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
+def lookup_join(left: DataFrame, table: DataFrame, on: Column | list, how: str = "left") -> DataFrame:
+    """Join ``left`` with a lookup ``table``.
 
-def broadcast_if_small(table: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Hint a broadcast when ``table`` has at most ``max_rows`` rows.
-
-    The count is checked first, so a lookup table that grows past the bound
-    falls back to a shuffled join instead of overflowing executor memory.
+    There is no hint: Spark replicates the table if the bytes it measures while
+    running are few, and shuffles both sides otherwise.
     """
-    if table.isStreaming:
-        return table, False
-    n = table.count()
-    if n <= max_rows:
-        return F.broadcast(table), True
-    return table, False
-
-
-def lookup_join(left: DataFrame, table: DataFrame, on: Column | list, how: str = "left", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``left`` with a lookup ``table``, replicating the table when it is small."""
-    side, _ = broadcast_if_small(table, max_rows)
-    return left.join(side, on, how)
+    return left.join(table, on, how)
 
 
 def interval_join(

@@ -61,6 +61,11 @@ def amount() -> Column:
     return F.col("price") * F.col("quantity")
 
 
+def points(total: Column) -> Column:
+    """Whole reward points of an amount; one beyond 2^53, where a double no longer counts single points, earns none."""
+    return F.when(F.abs(total) <= 2**53, total).otherwise(F.lit(0.0)).cast("long")
+
+
 def patterns(purchases: DataFrame) -> DataFrame:
     return purchases.select("log_offset", "zipCode", F.col("itemPurchased").alias("item"), F.col("purchaseDate").alias("date"), amount().alias("amount"))
 
@@ -79,8 +84,8 @@ def rewards(purchases: DataFrame) -> DataFrame:
         F.format_string("%s,%s", F.col("lastName"), F.col("firstName")).alias("customerId"),
         F.col("customerId").alias("customerKey"),
         total.alias("purchaseTotal"),
-        total.cast("long").alias("currentRewardPoints"),
-        total.cast("long").alias("totalRewardPoints"),
+        points(total).alias("currentRewardPoints"),
+        points(total).alias("totalRewardPoints"),
         F.lit(0).alias("daysFromLastPurchase"),
     )
 
@@ -131,7 +136,7 @@ def retail_outputs() -> dict:
     return {
         "patterns": lambda p: patterns(p),
         "rewards": lambda p: rewards(p).drop("log_time"),
-        "purchases": lambda p: over_min_price(p).select("log_offset", *PURCHASE_FIELDS),
+        "purchases": lambda p: over_min_price(p).select("log_offset", F.unix_millis("purchaseDate").alias("purchase_key"), *PURCHASE_FIELDS),
         "coffee": lambda p: p.where(route_column(F.col("department")) == COFFEE).select("log_offset", *PURCHASE_FIELDS),
         "electronics": lambda p: p.where(route_column(F.col("department")) == ELECTRONICS).select("log_offset", *PURCHASE_FIELDS),
         "audit": lambda p: audit_rows(p),
@@ -209,7 +214,7 @@ class RewardAccumulator(StatefulTransformer):
 
     def transform(self, record: dict, state):
         total = record["price"] * record["quantity"]
-        points = int(total)
+        points = int(total) if abs(total) <= 2**53 else 0
         state += points
         row = {
             "log_offset": record["log_offset"],
@@ -251,7 +256,7 @@ def latest_reward_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's current reward balance, purchase count and last purchase offset."""
     p = feeds.purchases(spark, tables_dir).where(F.col("customerId").isNotNull())
     return p.groupBy(F.col("customerId").alias("customerKey")).agg(
-        F.sum(amount().cast("long")).alias("points"),
+        F.sum(points(amount())).alias("points"),
         F.count(F.lit(1)).alias("purchases"),
         F.max_by("log_offset", arrival_order()).alias("last_offset"),
     )
@@ -321,9 +326,13 @@ def publish_purchases_by_purchase_key(spark: SparkSession, tables_dir: str, part
     )
 
 
-def write_purchases_by_customer(df: DataFrame, path: str, partitions: int = OUTPUT_PARTITIONS) -> None:
-    """Write published purchases with one output partition per customer hash."""
-    df.repartition(partitions, "out_partition").write.mode("overwrite").partitionBy("out_partition").parquet(path)
+def write_purchases_by_customer(df: DataFrame, path: str) -> None:
+    """Write published purchases with one output partition per customer hash.
+
+    Every task adds its own files to the partitions, so nothing is shuffled and
+    the number of writers grows with the input.
+    """
+    df.write.mode("overwrite").partitionBy("out_partition").parquet(path)
 
 
 def stamp_processing_time(spark: SparkSession, tables_dir: str, clock: Column | None = None) -> DataFrame:

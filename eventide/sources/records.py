@@ -118,33 +118,31 @@ def decode(records: DataFrame, record: RecordType, value_col: str = "msg_value")
     which is null for decoded rows and for null values.
     """
     value = F.col(value_col)
-    parsed = F.from_json(value, record.parse_schema(), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    # Inside an array, text behind the object is an error, which the reader ignores behind a value of its own.
+    schema = T.StructType([T.StructField("all", T.ArrayType(record.parse_schema())), T.StructField("_corrupt", T.StringType())])
+    parsed = F.from_json(F.concat(F.lit('{"all":['), value, F.lit("]}")), schema, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # The parsed struct comes out of a generator, so filters on decoded fields
     # stop above it instead of being rewritten into one parse per reference.
     staged = records.select("*", F.explode(F.array(parsed)).alias("_p"))
-    p = F.col("_p")
+    p = F.get(F.col("_p.all"), F.lit(0))
 
     bad_date = F.lit(False)
     for name in record.date_fields:
         raw = p[name]
         bad_date = bad_date | (raw.isNotNull() & parse_payload_date(raw).isNull())
+    if record is CLICK:
+        bad_date = bad_date | (p["timestamp"]["seconds"].isNotNull() & click_time(p["timestamp"]).isNull())
 
-    # The JSON reader turns an object or array in a string field into its text;
-    # such a field has the wrong type. The raw payload is only inspected when a
-    # decoded string starts like one.
-    nested_string = F.lit(False)
-    for name, dtype in record.fields:
-        if dtype == T.StringType() and name not in record.date_fields:
-            text = p[name]
-            looks_nested = text.startswith("{") | text.startswith("[")
-            nested_string = nested_string | F.when(
-                looks_nested, value.rlike('"' + name + r'"\s*:\s*[\{\[]')
-            ).otherwise(F.lit(False))
+    # The JSON reader turns numbers, booleans, objects and arrays in a string
+    # field into text; only the payload shows that the field has the wrong type.
+    strings = "|".join(name for name, dtype in record.fields if dtype == T.StringType() or name in record.date_fields)
+    not_string = value.rlike(rf'"({strings})"\s*:\s*[^"\sn]')
 
     reason = (
         F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(p.isNull() | ~_looks_like_object(value), F.lit("not a JSON object"))
-        .when(p["_corrupt"].isNotNull() | nested_string, F.lit("malformed JSON or a field of the wrong type"))
+        .when(~_looks_like_object(value), F.lit("not a JSON object"))
+        .when(F.col("_p._corrupt").isNotNull() | p.isNull() | (F.size("_p.all") > 1) | not_string, F.lit("malformed JSON or a field of the wrong type"))
         .when(bad_date, F.lit("date in an unaccepted form"))
     )
 
@@ -174,6 +172,6 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 
 def click_time(ts_struct: Column) -> Column:
-    """Click time: ``seconds`` plus ``nanos`` after the epoch, at microsecond precision."""
-    micros = ts_struct["seconds"] * F.lit(1_000_000) + F.floor(F.coalesce(ts_struct["nanos"], F.lit(0)) / F.lit(1000))
+    """Click time: ``seconds`` plus ``nanos`` after the epoch, at microsecond precision; null if no timestamp can hold it."""
+    micros = F.try_add(F.try_multiply(ts_struct["seconds"], F.lit(1_000_000)), F.floor(F.coalesce(ts_struct["nanos"], F.lit(0)) / F.lit(1000)))
     return F.when(ts_struct.isNull() | ts_struct["seconds"].isNull(), F.lit(None)).otherwise(F.timestamp_micros(micros))

@@ -31,8 +31,10 @@ def test_plan_shape(spark, sf0001, name, job):
 
 
 @pytest.mark.parametrize("job", [orders.enrich_orders_global_address, stocks.session_counts_with_names])
-def test_lookups_are_broadcast(spark, sf0001, job):
-    assert "BroadcastHashJoin" in plan_text(job(spark, sf0001))
+def test_small_lookups_are_broadcast_while_running(spark, sf0001, job):
+    df = job(spark, sf0001)
+    df.collect()
+    assert "BroadcastHashJoin" in plan_text(df).split("Initial Plan")[0]
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf0001):
