@@ -18,62 +18,47 @@ def lookup_join(left: DataFrame, table: DataFrame, on: Column | list, how: str =
     return left.join(table, on, how)
 
 
-def interval_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    left_time: str,
-    right_time: str,
-    within_seconds: int,
-    how: str = "inner",
-    left_id: str | None = None,
-    right_id: str | None = None,
-) -> DataFrame:
-    """Pairs of rows with equal ``key`` whose times are at most ``within_seconds`` apart.
-
-    Batch plan: the right side is bucketed by time into buckets of the bound's
-    width and each left row is copied into its own and both neighbouring
-    buckets, so the join key is ``(key, bucket)`` and a busy key is split by
-    time. Each qualifying pair meets in exactly one bucket.
-
-    ``how`` is ``inner``, ``left`` or ``full``; unmatched rows are found by an
-    anti-join on the ids and padded with nulls. Streaming inputs use Spark's
-    symmetric hash join on the same condition; their watermarks bound state.
-
-    Column names of the two sides must not overlap apart from ``key``.
+def pairs_within(rows: DataFrame, key: str, time: str, is_left: str, within_seconds: int, how: str = "inner") -> DataFrame:
+    """Pairs of a left and a right row of one table, with equal ``key`` and times at most ``within_seconds`` apart.
+
+    ``is_left`` names the boolean column that tells the sides apart. Returns
+    ``key, left, right``; the last two are structs of the other columns. With
+    ``how`` ``left`` or ``full``, rows without a partner come out once, with a
+    null struct for the other side. Rows with a null key or time match nothing
+    and are left out.
+
+    Batch plan: the table is read and shuffled once. Every row goes to the time
+    bucket it lies in and to both neighbours, so a busy key is split by time
+    and a row sees all its partners in its own bucket. On a stream this is
+    Spark's stream-stream join; the watermark on ``time`` bounds its state.
     """
-    bound = F.expr(f"INTERVAL {within_seconds} SECONDS")
-    l_cols = [c for c in left.columns]
-    r_cols = [c for c in right.columns if c != key]
-    if left.isStreaming or right.isStreaming:
-        r = right.withColumnRenamed(key, "_rkey")
-        cond = (
-            (F.col(key) == F.col("_rkey"))
-            & (F.col(right_time) >= F.col(left_time) - bound)
-            & (F.col(right_time) <= F.col(left_time) + bound)
-        )
-        joined = left.join(r, cond, {"inner": "inner", "left": "leftOuter", "full": "fullOuter"}[how])
-        if how == "full":
-            joined = joined.withColumn(key, F.coalesce(F.col(key), F.col("_rkey")))
-        return joined.drop("_rkey")
-
-    width = within_seconds
-    lb = left.withColumn("_b", F.explode(F.sequence(chunk_id(F.col(left_time), width) - 1, chunk_id(F.col(left_time), width) + 1)))
-    rb = right.withColumn("_b", chunk_id(F.col(right_time), width))
-    pairs = lb.join(rb, [key, "_b"], "inner").where(
-        (F.col(right_time) >= F.col(left_time) - bound) & (F.col(right_time) <= F.col(left_time) + bound)
-    ).drop("_b")
-    pairs = pairs.select(key, *[c for c in l_cols if c != key], *r_cols)
-    if how == "inner":
-        return pairs
-    if left_id is None or right_id is None:
-        raise ValueError("outer interval joins need left_id and right_id")
-    lonely_left = left.join(pairs.select(left_id).distinct(), left_id, "left_anti")
-    out = pairs.unionByName(lonely_left, allowMissingColumns=True)
+    rows = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    row = F.struct(*[F.col(c) for c in rows.columns if c not in (key, is_left)])
+    if rows.isStreaming:
+        bound = F.expr(f"INTERVAL {within_seconds} SECONDS")
+        left = rows.where(F.col(is_left)).select(F.col(key).alias("_lk"), F.col(time).alias("_lt"), row.alias("left"))
+        right = rows.where(~F.col(is_left)).select(F.col(key).alias("_rk"), F.col(time).alias("_rt"), row.alias("right"))
+        near = (F.col("_lk") == F.col("_rk")) & (F.col("_rt") >= F.col("_lt") - bound) & (F.col("_rt") <= F.col("_lt") + bound)
+        joined = left.join(right, near, {"inner": "inner", "left": "leftOuter", "full": "fullOuter"}[how])
+        return joined.select(F.coalesce("_lk", "_rk").alias(key), "left", "right")
+
+    home = chunk_id(F.col(time), within_seconds)
+    near = rows.select(
+        key, F.col(is_left).alias("_left"), F.unix_micros(time).alias("_t"), row.alias("_row"), home.alias("_home"),
+        F.explode(F.sequence(home - 1, home + 1)).alias("_b"),
+    )
+    reach = within_seconds * 1_000_000
+    span = Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(-reach, reach)
+    seen = near.select(
+        "*",
+        F.collect_list(F.when(~F.col("_left"), F.col("_row"))).over(span).alias("_rights"),
+        F.count(F.when(F.col("_left"), 1)).over(span).alias("_lefts"),
+    ).where(F.col("_b") == F.col("_home"))
+    nobody = F.array(F.lit(None).cast(near.schema["_row"].dataType))
+    partners = F.when(F.col("_left"), F.when(F.lit(how != "inner") & (F.size("_rights") == 0), nobody).otherwise(F.col("_rights")))
     if how == "full":
-        lonely_right = right.join(pairs.select(right_id).distinct(), right_id, "left_anti")
-        out = out.unionByName(lonely_right, allowMissingColumns=True)
-    return out
+        partners = partners.when(F.col("_lefts") == 0, F.array("_row"))
+    return seen.select(key, F.when(F.col("_left"), F.col("_row")).alias("left"), F.explode(partners).alias("right"))
 
 
 def as_of_join(

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from eventide.functions.cards import mask_credit_card
 from eventide.functions.timefn import format_payload_date, utc_day
-from eventide.operators.joins import interval_join
+from eventide.operators.joins import pairs_within
 from eventide.operators.running import running_sum
 from eventide.operators.usercode import StatefulTransformer, transform_with_state
 from eventide.plans import feeds
@@ -173,17 +173,19 @@ def retail_fanout_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_retail_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
-    """Write every retail output from one read of the masked purchases, plus rejects.
+    """Write every retail output and the rejects from one read of the purchase topic.
 
     Returns the rows written per output.
     """
+    from eventide.sources import records as R
     from eventide.sources.sinks import fan_out
+    from eventide.sources.topics import distinct_records
 
-    counts = fan_out(masked(feeds.purchases(spark, tables_dir)), retail_outputs(), out_dir)
-    rejects_path = f"{out_dir.rstrip('/')}/rejects"
-    feeds.purchase_rejects(spark, tables_dir).write.mode("overwrite").parquet(rejects_path)
-    counts["rejects"] = spark.read.parquet(rejects_path).count()
-    return counts
+    d = feeds.decoded(spark, tables_dir, "purchase_feed", R.PURCHASE)
+    # Only rejects need their payload; without the others' the shuffle is smaller.
+    once = distinct_records(d.withColumn("msg_value", F.when(F.col("reject_reason").isNotNull(), F.col("msg_value"))))
+    outputs = {name: lambda rows, make=make: make(masked(R.accepted(rows))) for name, make in retail_outputs().items()}
+    return fan_out(once, {**outputs, "rejects": R.rejected}, out_dir)
 
 
 def zip_daily_purchase_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,25 +274,16 @@ def correlate(purchases: DataFrame, how: str = "inner") -> DataFrame:
     On a stream the purchases must carry a watermark on ``purchaseDate``; it
     bounds the join state and releases unmatched rows once their window closes.
     """
-    p = purchases.where(F.col("customerId").isNotNull() & F.col("purchaseDate").isNotNull())
     route = route_column(F.col("department"))
-    coffee = p.where(route == COFFEE).select(
-        "customerId", F.col("log_offset").alias("coffee_offset"), F.col("itemPurchased").alias("_ci"),
-        F.col("price").alias("_cp"), F.col("purchaseDate").alias("firstPurchaseTime"),
-    )
-    electronics = p.where(route == ELECTRONICS).select(
-        "customerId", F.col("log_offset").alias("electronics_offset"), F.col("itemPurchased").alias("_ei"),
-        F.col("price").alias("_ep"), F.col("purchaseDate").alias("secondPurchaseTime"),
-    )
-    j = interval_join(
-        coffee, electronics, "customerId", "firstPurchaseTime", "secondPurchaseTime", CORRELATION_SECONDS, how,
-        left_id="coffee_offset", right_id="electronics_offset",
+    rows = purchases.where(route.isNotNull()).select(
+        "customerId", "log_offset", "itemPurchased", "price", "purchaseDate", (route == COFFEE).alias("is_coffee")
     )
-    return j.select(
-        "coffee_offset", "electronics_offset", "customerId",
-        F.array_compact(F.array("_ci", "_ei")).alias("itemsPurchased"),
-        (F.coalesce(F.col("_cp"), F.lit(0.0)) + F.coalesce(F.col("_ep"), F.lit(0.0))).alias("totalAmount"),
-        "firstPurchaseTime", "secondPurchaseTime",
+    pairs = pairs_within(rows, "customerId", "purchaseDate", "is_coffee", CORRELATION_SECONDS, how)
+    return pairs.select(
+        F.col("left.log_offset").alias("coffee_offset"), F.col("right.log_offset").alias("electronics_offset"), "customerId",
+        F.array_compact(F.array("left.itemPurchased", "right.itemPurchased")).alias("itemsPurchased"),
+        (F.coalesce("left.price", F.lit(0.0)) + F.coalesce("right.price", F.lit(0.0))).alias("totalAmount"),
+        F.col("left.purchaseDate").alias("firstPurchaseTime"), F.col("right.purchaseDate").alias("secondPurchaseTime"),
     )
 
 

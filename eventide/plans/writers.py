@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import feeds, retail, text
 from eventide.sources import records as R
-from eventide.sources.sinks import append_once_per_batch, checkpoint_location
+from eventide.sources.sinks import append_once_per_batch, checkpoint_location, fan_out
 from eventide.sources.topics import distinct_records, read_topic, read_topic_stream, table_path
 
 RECORD_TYPES = {
@@ -29,20 +29,11 @@ RECORD_TYPES = {
 def write_decoded(spark: SparkSession, tables_dir: str, topic: str, out_dir: str) -> dict[str, int]:
     """Decode ``topic`` once: the typed table to ``out_dir/records`` and rejects to
     ``out_dir/rejects``. Returns the rows written to each."""
-    decoded = R.decode(read_topic(spark, table_path(tables_dir, topic)), RECORD_TYPES[topic]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        targets = {
-            "records": distinct_records(R.accepted(decoded)),
-            "rejects": distinct_records(R.rejected(decoded)),
-        }
-        counts = {}
-        for name, df in targets.items():
-            path = os.path.join(out_dir, name)
-            df.write.mode("overwrite").parquet(path)
-            counts[name] = spark.read.parquet(path).count()
-        return counts
-    finally:
-        decoded.unpersist()
+    decoded = R.decode(read_topic(spark, table_path(tables_dir, topic)), RECORD_TYPES[topic])
+    return fan_out(decoded, {
+        "records": lambda rows: distinct_records(R.accepted(rows)),
+        "rejects": lambda rows: distinct_records(R.rejected(rows)),
+    }, out_dir)
 
 
 def write_keyed_lines(spark: SparkSession, tables_dir: str, out_dir: str, topics: list[str] | None = None) -> None:

@@ -9,7 +9,8 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventide.functions.text import tagged_line
@@ -35,29 +36,6 @@ def checkpoint_location(spark, name: str, explicit: str | None = None) -> str:
     return os.path.join(root, name)
 
 
-def as_topic_records(df: DataFrame, key: Column, value: Column, *extra: str) -> DataFrame:
-    """Shape a DataFrame as output topic records ``msg_key, msg_value`` (plus ``extra``)."""
-    return df.select(*extra, key.cast("string").alias("msg_key"), value.cast("string").alias("msg_value"))
-
-
-def write_topic(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write records to a topic folder as parquet, optionally partitioned."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def write_topic_stream(df: DataFrame, path: str, checkpoint: str, trigger_once: bool = True, partition_by: list[str] | None = None):
-    """Append a stream to a topic folder; the file sink is exactly-once with its checkpoint."""
-    writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).outputMode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if trigger_once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
 def labelled_lines(df: DataFrame, label: str, key: Column, value: Column, *extra: str) -> DataFrame:
     """Render each record as ``[label]: key, value`` for a console or text tap."""
     return df.select(*extra, tagged_line(label, key, value).alias("line"))
@@ -81,11 +59,6 @@ def tap(df: DataFrame, label: str, key: Column, value: Column, sink: str = "cons
     return writer.start()
 
 
-def observe_counts(df: DataFrame, name: str) -> DataFrame:
-    """Attach a row-count observation to ``df`` without changing it."""
-    return df.observe(name, F.count(F.lit(1)).alias("rows"))
-
-
 def append_once_per_batch(df: DataFrame, batch_id: int, path: str, key_cols: list[str]) -> None:
     """Append a micro-batch to a parquet store so that replaying it adds nothing.
 
@@ -93,19 +66,14 @@ def append_once_per_batch(df: DataFrame, batch_id: int, path: str, key_cols: lis
     same partition (dynamic partition overwrite), so the store holds each batch
     once. Rows are unique within the batch on ``key_cols``.
     """
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            df.dropDuplicates(key_cols)
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    (
+        df.dropDuplicates(key_cols)
+        .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
 
 
 def fan_out(df: DataFrame, outputs: Mapping[str, Callable[[DataFrame], DataFrame]], base_path: str) -> dict[str, int]:
@@ -115,16 +83,14 @@ def fan_out(df: DataFrame, outputs: Mapping[str, Callable[[DataFrame], DataFrame
     needed) so every output sees the same rows without a second read. Returns
     the number of rows written per output.
     """
-    from pyspark import StorageLevel
-
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     counts: dict[str, int] = {}
     try:
         for name, make in outputs.items():
-            out = make(cached)
-            target = os.path.join(base_path, name)
-            out.write.mode("overwrite").parquet(target)
-            counts[name] = df.sparkSession.read.parquet(target).count()
+            written = Observation()
+            out = make(cached).observe(written, F.count(F.lit(1)).alias("rows"))
+            out.write.mode("overwrite").parquet(os.path.join(base_path, name))
+            counts[name] = written.get["rows"]
     finally:
         cached.unpersist()
     return counts

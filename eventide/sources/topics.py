@@ -136,8 +136,3 @@ def read_many_topics(spark: SparkSession, paths: Mapping[str, str], stream: bool
     for df in parts[1:]:
         union = union.unionByName(df)
     return union.dropDuplicates(["topic", "log_offset"]) if stream else union.distinct()
-
-
-def topic_subset(records: DataFrame, topics: list[str]) -> DataFrame:
-    """Rows of the listed topics from a multi-topic DataFrame."""
-    return records.where(F.col("topic").isin(topics))

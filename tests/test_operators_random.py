@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators.joins import as_of_join, interval_join
+from eventide.operators.joins import as_of_join, pairs_within
 from eventide.operators.running import moving_stats, running_sum
 from eventide.operators.windows import sessions
 
@@ -100,13 +100,14 @@ def test_as_of_join_matches_brute_force(spark, chunk):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "full"])
-def test_interval_join_matches_brute_force(spark, how):
+def test_pairs_within_match_brute_force(spark, how):
     rnd = random.Random(5)
     left = [(i, rnd.choice(["a", "b"]), T0 + dt.timedelta(seconds=rnd.randrange(0, 3600, 10))) for i in range(80)]
     right = [(100 + i, rnd.choice(["a", "b"]), T0 + dt.timedelta(seconds=rnd.randrange(0, 3600, 10))) for i in range(80)]
-    l_df = spark.createDataFrame(left, "lid long, k string, lt timestamp")
-    r_df = spark.createDataFrame(right, "rid long, k string, rt timestamp")
-    got = sorted((r.lid, r.rid) for r in interval_join(l_df, r_df, "k", "lt", "rt", 300, how, "lid", "rid").collect())
+    rows = [(*r, True) for r in left] + [(*r, False) for r in right]
+    rows += [(998, None, T0, True), (999, "a", None, False)]  # without key or time: match nothing
+    df = spark.createDataFrame(rows, "id long, k string, t timestamp, is_left boolean")
+    got = [(r.left and r.left.id, r.right and r.right.id) for r in pairs_within(df, "k", "t", "is_left", 300, how).collect()]
     pairs = [(a, b) for a, ka, ta in left for b, kb, tb in right if ka == kb and abs((ta - tb).total_seconds()) <= 300]
     want = list(pairs)
     if how in ("left", "full"):

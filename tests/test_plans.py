@@ -42,3 +42,9 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     assert "ReadSchema: struct<log_offset:bigint,msg_key:string,msg_value:string>" in plan
     volume = plan_text(stocks.latest_ticker_prices(spark, sf0001))
     assert "PushedFilters: [IsNotNull(msg_key)]" in volume
+
+
+@pytest.mark.parametrize("job", [retail.correlate_coffee_electronics, retail.correlate_coffee_electronics_left,
+                                 retail.correlate_coffee_electronics_outer, retail.retail_fanout_counts])
+def test_purchases_are_read_once(spark, sf0001, job):
+    assert plan_text(job(spark, sf0001)).count("FileScan") == 1
