@@ -254,16 +254,20 @@ def rewards_running_total_user_state(spark: SparkSession, tables_dir: str) -> Da
     return transform_with_state(p, "customerId", ["log_time", "log_offset"], RewardAccumulator(), REWARD_SCHEMA)
 
 
-def latest_reward_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each customer's current reward balance, purchase count and last purchase offset."""
-    p = feeds.purchases(spark, tables_dir).where(F.col("customerId").isNotNull())
-    return p.groupBy(F.col("customerId").alias("customerKey")).agg(
+def reward_balances(purchases: DataFrame) -> DataFrame:
+    """Points, purchases and last purchase of each customer, on a batch or a stream."""
+    return purchases.where(F.col("customerId").isNotNull()).groupBy(F.col("customerId").alias("customerKey")).agg(
         F.sum(points(amount())).alias("points"),
         F.count(F.lit(1)).alias("purchases"),
         F.max_by("log_offset", arrival_order()).alias("last_offset"),
     )
 
 
+def latest_reward_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's current reward balance, purchase count and last purchase offset."""
+    return reward_balances(feeds.purchases(spark, tables_dir))
+
+
 def _correlate(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
     return correlate(feeds.purchases(spark, tables_dir), how)
 

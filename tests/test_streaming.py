@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from eventide.plans import orders, retail, text
 from eventide.sources.sinks import append_once_per_batch
-from eventide.sources.topics import read_topic, table_path
+from eventide.sources.topics import ENVELOPE, read_topic, table_path
 from eventide.streaming import jobs
+from tests.topics import at
 
 
 def split_topic(spark, tables_dir, name, folder, parts=4):
@@ -246,3 +247,28 @@ def test_many_topics_on_one_stream(spark, sf0001, scratch):
     got = spark.read.parquet(out).select(*cols)
     want = stocks.read_many_topics(spark, sf0001)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_reward_balances_table_equals_batch(spark, sf0001, scratch):
+    src, table, ck = (os.path.join(scratch, x) for x in ("balance_src", "balances", "balance_ck"))
+    chunks = split_topic(spark, sf0001, "purchase_feed", src)
+    for part in (chunks[:2], chunks[2:]):
+        feed(part, src)
+        run(jobs.reward_balances_table(spark, src, table, ck, max_files_per_trigger=1))
+    got = {tuple(r) for r in jobs.read_upserted_table(spark, table).select("key", "points", "purchases", "last_offset").collect()}
+    assert got == {tuple(r) for r in retail.latest_reward_balances(spark, sf0001).select("customerKey", "points", "purchases", "last_offset").collect()}
+
+
+def test_streamed_orders_keep_the_address_across_a_restart(spark, scratch):
+    placed, moved, out, ck = (os.path.join(scratch, x) for x in ("orders", "addresses", "joined", "orders_ck"))
+
+    def step(order_rows, address_rows):
+        for path, rows in ((placed, order_rows), (moved, address_rows)):
+            records = [(offset, 0, at(second), key, value) for offset, second, key, value in rows]
+            spark.createDataFrame(records, ENVELOPE).coalesce(1).write.mode("append").parquet(path)
+        run(jobs.orders_with_address(spark, placed, moved, out, ck))
+
+    step([(1, 10, "A", "early"), (2, 30, "A", "second"), (3, 30, "B", "nowhere"), (4, 31, None, "nobody")], [(1, 20, "A", "Oak 1"), (2, 30, "A", "Elm 2")])
+    step([(5, 40, "A", "third"), (5, 40, "A", "third"), (6, 60, "A", "gone")], [(3, 50, "A", None)])
+    got = sorted((r.order_offset, r.joined) for r in spark.read.parquet(out).collect())
+    assert got == [(2, "second send to Elm 2"), (5, "third send to Elm 2")]
