@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.plans import feeds, retail, text
+from eventide.plans import retail, text
 from eventide.sources import records as R
 from eventide.sources.sinks import append_once_per_batch, checkpoint_location, fan_out
 from eventide.sources.topics import distinct_records, read_topic, read_topic_stream, table_path

@@ -9,7 +9,6 @@ import random
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from eventide.operators.joins import as_of_join, pairs_within
 from eventide.operators.running import moving_stats, running_sum
