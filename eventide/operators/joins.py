@@ -61,6 +61,23 @@ def pairs_within(rows: DataFrame, key: str, time: str, is_left: str, within_seco
     return seen.select(key, F.when(F.col("_left"), F.col("_row")).alias("left"), F.explode(partners).alias("right"))
 
 
+def has_partner(rows: DataFrame, key: str, time: str, is_partner: str, within_seconds: int, out: str) -> DataFrame:
+    """Rows where ``is_partner`` is false, with boolean ``out``: is a partner with an equal ``key`` at most ``within_seconds`` away?
+
+    Rows with a null key have no partner; rows with a null time are left out.
+    Partners go to their own time bucket and both neighbours, so a busy key is
+    split by time, and partners are counted without forming pairs.
+    """
+    home = chunk_id(F.col(time), within_seconds)
+    # Rows without a key look for nobody: their own time spreads them over the tasks.
+    buckets = F.when(F.col(key).isNull(), F.array(F.unix_micros(time))).when(F.col(is_partner), F.sequence(home - 1, home + 1)).otherwise(F.array(home))
+    near = rows.where(F.col(time).isNotNull()).withColumn("_t", F.unix_micros(time)).withColumn("_b", F.explode(buckets))
+    reach = within_seconds * 1_000_000
+    span = Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(-reach, reach)
+    counted = near.withColumn(out, F.col(key).isNotNull() & (F.count(F.when(F.col(is_partner), 1)).over(span) > 0))
+    return counted.where(~F.col(is_partner)).drop("_t", "_b")
+
+
 def as_of_join(
     stream: DataFrame,
     table: DataFrame,
@@ -98,7 +115,8 @@ def as_of_join(
     last_in_chunk = t.groupBy(key, "_c").agg(
         F.max_by(F.struct(F.col("_t_val").alias("v")), F.struct("_t_time", "_t_tie")).alias("_last")
     )
-    stream_chunks = s.select(key, "_c").distinct()
+    # Counted, since Spark would read the stream's source anew for a plain distinct().
+    stream_chunks = s.groupBy(key, "_c").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0)
     # A chunk's marker sorts before its own summary, so it only sees earlier chunks.
     marks = stream_chunks.select(key, "_c", F.lit(None).cast(last_in_chunk.schema["_last"].dataType).alias("_last"), F.lit(0).alias("_tag")).unionByName(
         last_in_chunk.withColumn("_tag", F.lit(1))
@@ -118,7 +136,9 @@ def as_of_join(
         F.lit(None).cast(tv_type).alias("_tv"), F.col("_row"),
     )
     row_type = s_rows.schema["_row"].dataType
-    t_rows = t.join(stream_chunks, [key, "_c"], "left_semi").select(
+    # Null-safe, so that Spark filters no side on its own: each input is then read and deduplicated once.
+    used = stream_chunks.select(F.col(key).alias("_uk"), F.col("_c").alias("_uc"))
+    t_rows = t.join(used, F.col(key).eqNullSafe(F.col("_uk")) & F.col("_c").eqNullSafe(F.col("_uc")), "left_semi").select(
         key, "_c", F.col("_t_time").alias("_o1"), F.lit(0).alias("_o2"), F.col("_t_tie").alias("_o3"),
         F.struct(F.col("_t_val").alias("v")).alias("_tv"), F.lit(None).cast(row_type).alias("_row"),
     )

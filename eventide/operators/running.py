@@ -32,8 +32,9 @@ def running_sum(
     before = totals.withColumn("_before", F.coalesce(F.sum("_tot").over(wp), F.lit(0))).select(
         F.col(key).alias("_bk"), F.col("_c").alias("_bc"), "_before"
     )
-    # Null keys form a group of their own, so the carry is joined null-safely.
-    cond = F.col(key).eqNullSafe(F.col("_bk")) & (F.col("_c") == F.col("_bc"))
+    # Null keys form a group of their own, so the carry is joined null-safely. That also keeps Spark
+    # from filtering one side only, so both sides share one read and one shuffle of the rows.
+    cond = F.col(key).eqNullSafe(F.col("_bk")) & F.col("_c").eqNullSafe(F.col("_bc"))
     joined = local.join(before, cond, "inner")
     return joined.withColumn(out, F.col("_local") + F.col("_before")).drop("_c", "_local", "_before", "_bk", "_bc")
 

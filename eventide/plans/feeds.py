@@ -62,9 +62,15 @@ def rejects(spark: SparkSession, tables_dir: str, name: str, record: R.RecordTyp
     return distinct_records(R.rejected(decoded(spark, tables_dir, name, record)))
 
 
-def purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded purchases: envelope columns plus the twelve purchase fields."""
-    return accepted(spark, tables_dir, "purchase_feed", R.PURCHASE)
+def purchases(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Decoded purchases: envelope columns plus the twelve purchase fields.
+
+    With ``columns``, only those (and ``log_offset``) go through the dedup shuffle.
+    """
+    p = R.accepted(decoded(spark, tables_dir, "purchase_feed", R.PURCHASE))
+    if columns:
+        p = p.select(*dict.fromkeys(["log_offset", *columns]))
+    return distinct_records(p)
 
 
 def purchase_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

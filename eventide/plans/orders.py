@@ -57,6 +57,26 @@ def enrich_orders_global_address(spark: SparkSession, tables_dir: str) -> DataFr
     return _enriched(j, "_address")
 
 
+def retail_customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What has each customer bought and ordered, when last, and where do they live?
+
+    Every topic is summed up by customer before the three are brought together,
+    so counts don't multiply. A customer known to one topic only has a row too.
+    """
+    p = feeds.purchases(spark, tables_dir, ["customerId", "price", "quantity", "purchaseDate"]).where(F.col("customerId").isNotNull())
+    bought = p.groupBy(F.col("customerId").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum(F.col("price") * F.col("quantity")).alias("spent"), F.max("purchaseDate").alias("last_purchase")
+    )
+    ordered = orders(spark, tables_dir).groupBy(F.col("msg_key").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("orders"), F.max("log_time").alias("last_order")
+    )
+    addresses = latest_addresses(spark, tables_dir).select("customer_id", "address")
+    return bought.join(ordered, "customer_id", "full").join(addresses, "customer_id", "full").select(
+        "customer_id", F.coalesce("purchases", F.lit(0)).alias("purchases"), F.coalesce("spent", F.lit(0.0)).alias("spent"), "last_purchase",
+        F.coalesce("orders", F.lit(0)).alias("orders"), "last_order", "address",
+    )
+
+
 class CurrentAddress(StatefulTransformer):
     """Keeps a customer's address and gives it to each of their orders."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from eventide.functions.cards import mask_credit_card
 from eventide.functions.timefn import format_payload_date, utc_day
-from eventide.operators.joins import pairs_within
+from eventide.operators.joins import has_partner, pairs_within
 from eventide.operators.running import running_sum
 from eventide.operators.usercode import StatefulTransformer, transform_with_state
 from eventide.plans import feeds
@@ -201,7 +201,8 @@ REWARD_COLUMNS = ["log_offset", "customerKey", "customerId", "purchaseTotal", "c
 
 def rewards_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every purchase with the customer's reward points accumulated so far in arrival order."""
-    r = rewards(feeds.purchases(spark, tables_dir).where(F.col("customerId").isNotNull())).drop("totalRewardPoints")
+    p = feeds.purchases(spark, tables_dir, ["log_time", "customerId", "firstName", "lastName", "price", "quantity"])
+    r = rewards(p.where(F.col("customerId").isNotNull())).drop("totalRewardPoints")
     r = running_sum(
         r, "customerKey", ["log_time", "log_offset"], "currentRewardPoints", "totalRewardPoints", chunk_seconds=feeds.chunk_seconds(spark)
     )
@@ -306,6 +307,19 @@ def correlate_coffee_electronics_outer(spark: SparkSession, tables_dir: str) ->
     return _correlate(spark, tables_dir, "full")
 
 
+def coffee_share_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of a store's electronics buyers also had coffee within 20 minutes, per UTC day?
+
+    The coffee may come from any store and from the neighbouring day.
+    """
+    route = route_column(F.col("department"))
+    p = feeds.purchases(spark, tables_dir, ["customerId", "storeId", "department", "purchaseDate"]).where(route.isNotNull())
+    bought = has_partner(p.withColumn("is_coffee", route == COFFEE), "customerId", "purchaseDate", "is_coffee", CORRELATION_SECONDS, "coffee_near")
+    return bought.groupBy("storeId", utc_day(F.col("purchaseDate")).alias("day")).agg(
+        F.count(F.lit(1)).alias("electronics"), F.count_if("coffee_near").alias("with_coffee")
+    ).withColumn("share", F.col("with_coffee") / F.col("electronics"))
+
+
 def publish_purchases_by_purchase_key(spark: SparkSession, tables_dir: str, partitions: int = OUTPUT_PARTITIONS) -> DataFrame:
     """Masked purchases as JSON records keyed by (customerId, purchase time).
 

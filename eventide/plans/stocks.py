@@ -185,12 +185,14 @@ def late_trade_session_counts(
     c = t.withColumn("_c", chunk_id(F.col("log_time"), chunk_seconds))
     w = Window.partitionBy("_c").orderBy("log_time", "log_offset").rowsBetween(Window.unboundedPreceding, -1)
     local = c.withColumn("_local_max", F.max("event_time").over(w))
-    chunk_max = c.groupBy("_c").agg(F.max("event_time").alias("_m"))
-    before = chunk_max.withColumn("_before", F.max("_m").over(Window.orderBy("_c").rowsBetween(Window.unboundedPreceding, -1))).drop("_m")
-    stamped = lookup_join(local, before, "_c", "inner").withColumn("_stream_time", F.greatest("_local_max", "_before"))
+    # Counted and joined null-safely: otherwise Spark would read the trades anew for the chunk maxima.
+    chunk_max = c.groupBy("_c").agg(F.max("event_time").alias("_m"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0)
+    earlier = F.max("_m").over(Window.orderBy("_c").rowsBetween(Window.unboundedPreceding, -1))
+    before = chunk_max.select(F.col("_c").alias("_bc"), earlier.alias("_before"))
+    stamped = lookup_join(local, before, F.col("_c").eqNullSafe(F.col("_bc")), "inner").withColumn("_stream_time", F.greatest("_local_max", "_before"))
     on_time = stamped.where(
         F.col("_stream_time").isNull() | (F.col("event_time") >= F.col("_stream_time") - F.expr(f"INTERVAL {retention_seconds} SECONDS"))
-    ).drop("_c", "_local_max", "_before", "_stream_time")
+    ).drop("_c", "_bc", "_local_max", "_before", "_stream_time")
     return trade_sessions(on_time).select(*SUMMARY_KEYS, "session_start", "session_end", "trade_count")
 
 
@@ -325,6 +327,27 @@ def latest_ticker_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def portfolio_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What does each trader hold of each symbol, and what is it worth at the latest price?"""
+    t = feeds.trades(spark, tables_dir, ["customerId", "symbol", "shares", "purchase"])
+    shares = F.col("shares").cast("long")
+    held = t.where(F.col("customerId").isNotNull() & F.col("symbol").isNotNull()).groupBy("customerId", "symbol").agg(
+        F.sum(F.when(F.col("purchase"), shares).otherwise(0)).alias("bought"),
+        F.sum(F.when(F.col("purchase"), 0).otherwise(shares)).alias("sold"),
+    )
+    for table, key in (
+        (latest_ticker_prices(spark, tables_dir), "symbol"),
+        (latest_company_names(spark, tables_dir), "symbol"),
+        (latest_customer_names(spark, tables_dir), "customerId"),
+    ):
+        held = lookup_join(held, table.drop("log_offset"), key, "left")
+    position = F.col("bought") - F.col("sold")
+    return held.select(
+        "customerId", "symbol", "customerName", "companyName", "bought", "sold", position.alias("position"), "price",
+        (position * F.col("price")).alias("marketValue"),
+    )
+
+
 def ticker_price_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ticker topic as a stream: every price record, deletes left out."""
     t = feeds.tickers(spark, tables_dir).where(F.col("msg_value").isNotNull())

@@ -1,15 +1,17 @@
 """Physical plans: work stays in the JVM, lookups are replicated, no pair explosions."""
 
+import re
+
 import pytest
 
-from eventide.plans import orders, retail, stocks, text
+from eventide.plans import lateness, orders, retail, stocks, text
 
 USER_CODE = {"filter_long_lines_user_code", "rewards_running_total_user_state"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 JOBS = []
-for module in (stocks, retail, text, orders):
+for module in (stocks, retail, text, orders, lateness):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
@@ -48,3 +50,14 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
                                  retail.correlate_coffee_electronics_outer, retail.retail_fanout_counts])
 def test_purchases_are_read_once(spark, sf0001, job):
     assert plan_text(job(spark, sf0001)).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("job,feed", [
+    (retail.rewards_running_total, "purchase_feed"), (retail.coffee_share_by_store, "purchase_feed"),
+    (stocks.trades_with_ticker_price, "trade_feed"), (stocks.late_trade_session_counts, "trade_feed"),
+    (stocks.session_counts_with_news, "trade_feed"), (orders.enrich_orders_with_address, "order_feed"),
+])
+def test_the_feed_is_read_once_while_running(spark, sf0001, job, feed):
+    df = job(spark, sf0001)
+    df.collect()
+    assert len(re.findall(rf"FileScan.*?/{feed}\.parquet", plan_text(df).split("Initial Plan")[0])) == 1
