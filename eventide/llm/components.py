@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,26 +10,53 @@ from pyspark.sql import functions as F
 
 from eventide.llm.batches import cut_lineage
 
-#: Rows compared with all others of a task at once.
-BLOCK = 512
+#: Pairs of rows compared at once.
+PAIRS = 2_500_000
 
 
-def smallest_linked(near: Callable[[slice], np.ndarray], n: int) -> np.ndarray:
-    """For each of ``n`` rows, the first row that links lead to.
+def pair_parts(ids: np.ndarray, parts: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row, low part, high part, side) of every comparison that the rows take part in.
 
-    ``near(block)`` tells which rows link with those of the block. It may be
-    asked again, so all links of a dense group need never be held at once.
+    A set too large for one task is cut into parts by a hash of the ids, and
+    each two parts meet in a task of their own. ``parts``: how many parts the
+    set of each row has. ``side`` is 0 where a part is compared with itself,
+    else 1 for rows of the low part and 2 for those of the high one.
     """
-    first = np.arange(n)
+    parts = np.broadcast_to(parts, len(ids))
+    row = np.repeat(np.arange(len(ids)), parts)
+    own = ((ids.astype("u8") * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype("i8") % parts)[row]
+    other = np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
+    return row, np.minimum(own, other), np.maximum(own, other), np.sign(other - own) % 3
+
+
+def sides(side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows to compare, and those to compare them with: all with all, or side 1 with side 2."""
+    return (np.flatnonzero(side == 1), np.flatnonzero(side == 2)) if side.any() else (np.arange(len(side)),) * 2
+
+
+def slices(a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows ``a``, so many at a time that comparing them with all of ``b`` needs little memory."""
+    step = max(1, PAIRS // max(1, len(b)))
+    return (a[start : start + step] for start in range(0, len(a), step))
+
+
+def smallest_linked(near: Callable[[np.ndarray, np.ndarray], np.ndarray], side: np.ndarray) -> np.ndarray:
+    """For each row, the first row that links between the sides lead to.
+
+    ``near(a, b)`` tells which of the rows ``a`` link with which of ``b``. It
+    may be asked again, so all links of a dense group need never be held at once.
+    """
+    n = len(side)
+    first, (a, b) = np.arange(n), sides(side)
     while True:
-        new = first.copy()
-        for start in range(0, n, BLOCK):
-            block = slice(start, start + BLOCK)
-            new[block] = np.minimum(first[block], np.where(near(block), first, n).min(1))
-        new = new[new]
-        if (new == first).all():
+        before = first.copy()
+        for rows in slices(a, b):
+            links = near(rows, b)
+            first[rows] = np.minimum(first[rows], np.where(links, first[b], n).min(1, initial=n))
+            first[b] = np.minimum(first[b], np.where(links, first[rows, None], n).min(0, initial=n))
+        first = first[first]
+        if (first == before).all():
             return first
-        first = new
 
 
 def connected_components(links: DataFrame) -> DataFrame:

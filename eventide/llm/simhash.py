@@ -91,7 +91,7 @@ def linked_in_shard(ids: np.ndarray, prints: np.ndarray, bits: int) -> tuple[lis
         some = np.concatenate([near(slice(s, s + 512), x).sum(1) > 1 for s in range(0, len(x), 512)])
         rows, x = rows[some], x[some]
         if len(rows):
-            first = smallest_linked(lambda block, x=x: near(block, x), len(x))
+            first = smallest_linked(lambda a, b, x=x: distances(x[a, None], x[b]) <= bits, np.zeros(len(x), int))
             ends[0].append(ids[rows])
             ends[1].append(ids[rows[first]])
     return ends

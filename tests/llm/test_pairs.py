@@ -111,6 +111,38 @@ def test_near_duplicate_vectors(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(len(usable), len(rows)))
 
 
+def dense_vectors(n: int) -> np.ndarray:
+    """Random vectors, a third of them almost the same."""
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((n, 24))
+    x[: n // 3] = x[0] + 0.03 * rng.standard_normal((n // 3, 24))
+    return x
+
+
+def test_a_dense_group_of_vectors_stays_in_few_leaves():
+    x = forest.unit(dense_vectors(20_000))
+    rows, _ = forest.Forest(x, len(x)).leaves(x)
+    assert np.bincount(rows)[: len(x) // 3].mean() < 2 * forest.TREES
+
+
+def test_a_dense_group_of_vectors_is_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(forest, "PART", 200)
+    x = dense_vectors(3000)
+    compared = forest.links_in_leaf
+
+    def small(leaf, side, ids, *rest):
+        assert len(ids) < 700, "one task has most of the group"
+        return compared(leaf, side, ids, *rest)
+
+    monkeypatch.setattr(forest, "links_in_leaf", small)
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: r for r in forest.near_duplicate_vectors(table).collect()}
+    x = forest.unit(x)
+    near = x @ x.T >= 0.9
+    assert [got[i].n_links for i in range(1000)] == (near.sum(1) - 1)[:1000].tolist()
+    assert {got[i].component_id for i in range(1000)} == {0}
+
+
 def test_top_k_equals_scoring_all(spark, monkeypatch):
     monkeypatch.setattr(top_k, "SHARD", 300)
     monkeypatch.setattr(top_k, "BLOCK", 7)
