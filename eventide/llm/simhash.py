@@ -5,10 +5,14 @@ Those beyond the border by no more than the linking distance also go to the
 inner side: the triangle inequality then puts every pair of linked
 fingerprints on one side together, so no link is lost. Upper splits, fitted on
 a sample, deal fingerprints out to shards; tasks go on splitting their shards.
+A dense group that no border divides is cut into parts, and each two parts are
+compared by a task of their own.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.batches import cut_lineage, map_column, without
-from eventide.llm.components import connected_components, smallest_linked
+from eventide.llm.components import connected_components, pair_parts, smallest_linked
 
 #: Fingerprints that the upper splits are fitted on, and those wanted in a shard and in a leaf.
 SAMPLE, SHARD, LEAF = 50_000, 30_000, 1000
@@ -59,6 +63,7 @@ class Tree:
     def __init__(self, prints: np.ndarray, bits: int, size: int, rng: np.random.Generator, share: float = 1.0):
         self.bits = bits
         self.at = split(prints, bits, rng) if len(prints) * share > size and len(prints) > 16 else None
+        self.parts = 1 if self.at else max(1, math.ceil(len(prints) * share / size))
         if self.at:
             inner, outer = self.sides(prints)
             self.inner = Tree(prints[inner], bits, size, rng, share)
@@ -69,31 +74,27 @@ class Tree:
         return np.flatnonzero(far <= self.at[1] + self.bits), np.flatnonzero(far > self.at[1])
 
     def leaves(self, prints: np.ndarray, rows: np.ndarray, path: int = 1):
-        """(leaf, rows) for all leaves with rows; a row may be in several."""
+        """(leaf, how many parts it is compared in, rows) for all leaves with rows; a row may be in several."""
         if self.at is None:
             if len(rows):
-                yield path, rows
+                yield path, self.parts, rows
             return
         inner, outer = self.sides(prints[rows])
         yield from self.inner.leaves(prints, rows[inner], 2 * path)
         yield from self.outer.leaves(prints, rows[outer], 2 * path + 1)
 
 
-def linked_in_shard(ids: np.ndarray, prints: np.ndarray, bits: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Links that join all fingerprints of a shard which belong together: each one with the first of its group in a leaf."""
-    ends: tuple[list, list] = ([], [])
+def linked_in_shard(ids: np.ndarray, prints: np.ndarray, bits: int, side: np.ndarray | None = None) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Links that join all fingerprints which belong together, or those that do across the sides: at most one for each in a leaf."""
+    side = np.zeros(len(ids), int) if side is None else side
+    ends: tuple[list, list] = ([ids[:0]], [ids[:0]])
     tree = Tree(prints, bits, LEAF, np.random.default_rng(len(prints)))
-    for _, rows in tree.leaves(prints, np.arange(len(prints))):
-        def near(block: slice, x: np.ndarray) -> np.ndarray:
-            return distances(x[block, None], x[None]) <= bits
-
-        x = prints[rows]
-        some = np.concatenate([near(slice(s, s + 512), x).sum(1) > 1 for s in range(0, len(x), 512)])
-        rows, x = rows[some], x[some]
-        if len(rows):
-            first = smallest_linked(lambda a, b, x=x: distances(x[a, None], x[b]) <= bits, np.zeros(len(x), int))
-            ends[0].append(ids[rows])
-            ends[1].append(ids[rows[first]])
+    for _, _, rows in tree.leaves(prints, np.arange(len(prints))):
+        x, of = prints[rows], side[rows]
+        first = smallest_linked(lambda a, b, x=x: distances(x[a, None], x[b]) <= bits, of)
+        linked = np.flatnonzero(first != np.arange(len(rows)))
+        ends[0].append(ids[rows[linked]])
+        ends[1].append(ids[rows[first[linked]]])
     return ends
 
 
@@ -106,16 +107,18 @@ def link_fingerprints(prints: DataFrame, bits: int) -> DataFrame:
     def deal(batches):
         for batch in batches:
             values = batch.column(1).to_numpy().view("u8")
-            for leaf, rows in upper.leaves(values, np.arange(len(values))):
-                part = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), leaf)), *part.columns], ["shard", "id", "print"])
+            for leaf, parts, rows in upper.leaves(values, np.arange(len(values))):
+                row, low, high, side = pair_parts(values[rows], parts)
+                part = batch.take(pa.array(rows[row]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(row), leaf)), *map(pa.array, (low, high, side)), *part.columns],
+                                                 ["shard", "low", "high", "side", "id", "print"])
 
     def link(table: pa.Table) -> pa.Table:
-        a, b = linked_in_shard(table["id"].to_numpy(), table["print"].to_numpy().view("u8"), bits)
-        empty = np.zeros(0, "i8")
-        return pa.table({"a": np.concatenate([empty, *a]), "b": np.concatenate([empty, *b])})
+        a, b = map(np.concatenate, linked_in_shard(table["id"].to_numpy(), table["print"].to_numpy().view("u8"), bits, table["side"].to_numpy()))
+        return pa.table({"a": a, "b": b})
 
-    return prints.select("id", "print").mapInArrow(deal, "shard bigint, id bigint, print bigint").groupBy("shard").applyInArrow(link, "a bigint, b bigint")
+    dealt = prints.select("id", "print").mapInArrow(deal, "shard bigint, low bigint, high bigint, side bigint, id bigint, print bigint")
+    return dealt.groupBy("shard", "low", "high").applyInArrow(link, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

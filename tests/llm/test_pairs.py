@@ -71,6 +71,26 @@ def test_shards_overlap_at_their_borders(spark, monkeypatch):
     assert groups(found, list(range(len(prints)))) == groups(near, list(range(len(prints))))
 
 
+def test_a_dense_group_of_fingerprints_is_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SHARD", 50)
+    rng = np.random.default_rng(4)
+    flipped = np.packbits(rng.random((400, 64)) < 0.06, axis=1).view("u8").ravel()
+    prints = np.unique(flipped ^ np.uint64(rng.integers(1 << 62)))
+    compared = simhash.linked_in_shard
+    table = spark.createDataFrame(list(zip(range(len(prints)), prints.view("i8").tolist())), PRINTS)
+
+    def small(ids, *rest):
+        assert len(ids) < 170, "one task has most of the group"
+        return compared(ids, *rest)
+
+    monkeypatch.setattr(simhash, "linked_in_shard", small)
+    found = np.eye(len(prints), dtype=bool)
+    for a, b in simhash.link_fingerprints(table, 3).collect():
+        found[a, b] = found[b, a] = True
+    near = np.bitwise_count(prints[:, None] ^ prints[None]) <= 3
+    assert groups(found, list(range(len(prints)))) == groups(near, list(range(len(prints))))
+
+
 def test_near_duplicate_documents(spark):
     rng = random.Random(3)
     text = " ".join("".join(rng.choices("abcdef", k=5)) for _ in range(3000))
