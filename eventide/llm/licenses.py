@@ -21,13 +21,20 @@ from eventide.llm.batches import map_column
 #: Words of which every notice has one; lines without any are never compressed.
 CUE = r"licen[sc]e|copyright|permission\s+is\s+hereby|redistribution|public domain|all rights reserved"
 #: Templates compared word by word, and the share of a template's words that may differ.
-COMPARED, DIFFERENT = 4, 0.1
+COMPARED, DIFFERENT = 8, 0.1
+#: Words that tell licences apart, as do numbers after one of the words that announce a version.
+TELLING = {"affero", "apache", "bsd", "isc", "lesser", "mit", "mozilla"}
+VERSION = {"license", "v", "version"}
 #: Characters that a notice may have before its first cue.
 BEFORE = 250
 
 #: Customary wordings of notices, by SPDX identifier.
 TEMPLATES = {
-    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3"],
+    "AGPL-3.0": [
+        "licensed under the GNU Affero General Public License, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
@@ -55,7 +62,11 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-SA-4.0": ["licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["dedicated to the public domain under CC0 1.0"],
-    "GPL-2.0": ["licensed under the GNU General Public License, version 2"],
+    "GPL-2.0": [
+        "licensed under the GNU General Public License, version 2",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+        "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ],
     "GPL-3.0": [
         "licensed under the GNU General Public License, version 3",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
@@ -66,7 +77,16 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
         "the above copyright notice and this permission notice appear in all copies.",
     ],
-    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3"],
+    "LGPL-2.1": [
+        "licensed under the GNU Lesser General Public License, version 2.1",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "licensed under the GNU Lesser General Public License, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
     "MIT": [
         "released under the MIT License",
         "licensed under the MIT License",
@@ -87,6 +107,12 @@ WORD = re.compile(r"\w+(?:[.'-]\w+)*")
 FOUND = "array<struct<license string, start int, end int, saved double, missing array<string>, added array<string>>>"
 
 
+def tells(words: list[str], at: int) -> bool:
+    """Whether the word there is part of a licence's name or version."""
+    word, before = words[at], words[at - 1] if at else ""
+    return word in TELLING or (before in VERSION and word[0].isdigit()) or (before, word) == ("gnu", "library")
+
+
 class Template:
     def __init__(self, license: str, text: str):
         self.license = license
@@ -109,7 +135,11 @@ class Template:
         changes = [c for c in match.get_opcodes() if c[0] != "equal"]
         missing = [w for _, a, b, _, _ in changes for w in self.words[a:b]]
         added = [w for _, _, _, a, b in changes for w in match.b[max(a, begin) : min(b, end)]]
-        return (first + begin, first + end, missing, added) if len(missing) + len(added) <= slack else None
+        if len(missing) + len(added) > slack:
+            return None
+        other = any(tells(self.words, i) for _, a, b, _, _ in changes for i in range(a, b)) or any(
+            tells(match.b, i) for _, _, _, a, b in changes for i in range(max(a, begin), min(b, end)))
+        return None if other else (first + begin, first + end, missing, added)
 
 
 @cache
@@ -156,7 +186,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     """``id_col, license, start, end, saved, missing, added, exact``: one row for each notice in each whole text.
 
     ``start`` and ``end`` count characters. Up to a tenth of a template's words
-    may be missing or added; ``exact`` is true if none is. Texts without a
+    may be missing or added, but none of a licence's name or version; ``exact`` is true if none is. Texts without a
     notice, null and empty ones give no row; repeated rows give repeated rows.
     """
     speaking = docs.where(docs[text_col].rlike(f"(?i){CUE}"))

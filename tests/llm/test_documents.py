@@ -40,6 +40,16 @@ def test_notices_and_their_differences():
             assert [(n["license"], n["missing"], n["added"]) for n in licenses.notices(f"word {wording} word")] == [(name, [], [])]
 
 
+def test_headers_of_related_licences_are_told_apart():
+    header = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
+              "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    kinds = {"AGPL-3.0": ("Affero ", "3"), "GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3")}
+    for name, (kind, version) in kinds.items():
+        for work in ("program", "library", "file"):
+            assert [n["license"] for n in licenses.notices(header.format(work, kind, version))] == [name]
+    assert licenses.notices(header.format("library", "Library ", "2")) == []
+
+
 def test_scan_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "license " * 3000, 0), (4, MIT, 0), (4, MIT, 0)], "doc_id bigint, text string, license int")
     assert [(r.doc_id, r.license, r.start, r.exact) for r in licenses.scan(docs).collect()] == [(4, "MIT", 0, True)] * 2
