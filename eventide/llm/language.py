@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from eventide.llm.batches import map_column, without
 
-#: Labelled documents, and words of each language, that the network learns from.
-SAMPLE_DOCS, SAMPLE_WORDS = 2000, 40_000
+#: Labelled documents of each language, about, and words of each, that the network learns from.
+SAMPLE_DOCS, SAMPLE_WORDS = 500, 40_000
 #: Bytes the network reads at once; longer words are read in pieces.
 WINDOW = 16
 HIDDEN, STEPS, BATCH = 20, 350, 512
@@ -159,16 +159,19 @@ class Identifier:
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ByteNetwork | None:
-    """Fits the network on words of at most ``SAMPLE_DOCS`` documents, the same ones each time.
+    """Fits the network on words of about ``SAMPLE_DOCS`` documents of each language, the same ones each time.
 
+    A language with no more documents than that is learned from all of them.
     Texts of the sample over 10,000 characters are left out. Without any
     labelled text there is no network.
     """
     rows = labelled.select(labelled[id_col].alias("id"), labelled[text_col].alias("text"), labelled[lang_col].alias("lang"))
     rows = rows.where("lang is not null and length(text) between 1 and 10000")
-    ids = [r.id for r in rows.select("id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS).collect()]
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 31)) / float(1 << 31)
+    sample = rows.join(F.broadcast(sizes), "lang").where(place * F.col("size") < SAMPLE_DOCS)
     words: dict[str, list[str]] = {}
-    for r in rows.where(F.col("id").isin(ids)).orderBy("id").select("text", "lang").collect():
+    for r in sample.orderBy("id").select("text", "lang").collect():
         words.setdefault(r.lang, []).extend(r.text.lower().split())
     words = {lang: w for lang, w in sorted(words.items()) if w}
     if not words:

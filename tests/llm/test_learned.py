@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from eventide.llm import language, toxicity
 
@@ -47,6 +48,14 @@ def test_languages_of_unseen_texts(spark):
     assert [tuple(r) for r in unlabelled] == [(0, "und", 0.0), (1, "und", 0.0)]
 
 
+def test_a_rare_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "STEPS", 1)
+    last = spark.range(6000).orderBy(F.xxhash64("id").desc()).first().id
+    lang, text = (F.when(F.col("id") == last, rare).otherwise(common) for rare, common in (("bb", "aa"), ("zürt rütz turz", "kala lako okal")))
+    labelled = spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text"), lang.alias("lang"))
+    assert language.train(labelled).languages == ["aa", "bb"]
+
+
 def toxic_examples(seed: int, n: int):
     """Made-up sentences; toxic documents hold one with an invented insult."""
     rng = random.Random(seed)
