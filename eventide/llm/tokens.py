@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How byte-level BPE splits a text into words before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,6 +28,7 @@ class ByteBPE:
     """
 
     def __init__(self, path: str):
+        self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
@@ -41,8 +43,19 @@ class ByteBPE:
         self.pieces = [of_id.get(i, b"") for i in range(max(of_id) + 1)]
         self.piece_bytes = np.array([len(p) for p in self.pieces])
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        library = Tokenizer.from_file(self.path)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4")
+        try:
+            ids = self.encoding.encode(text, allowed_special="all")
+        except ValueError:  # white space too long for the fast encoder's pattern
+            ids = self.library.encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4")
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")

@@ -33,6 +33,14 @@ def test_ids_equal_the_library():
         assert own.decode(own.encode(text)) == text
 
 
+def test_white_space_of_any_length():
+    library, own = tokenizers.Tokenizer.from_file(JSON), byte_bpe(JSON)
+    for text in (" " * 2_000_000 + "a", "b" + "\n" * 2_000_000, "\t \n" * 700_000):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert own.encode(text).tolist() == ids
+        assert bpe_chunks.ChunkEncoder(own).encode(text).tolist() == ids
+
+
 def test_chunks_are_reused_and_joined_exactly():
     own = byte_bpe(JSON)
     encoder = bpe_chunks.ChunkEncoder(own)
