@@ -19,6 +19,8 @@ def running_sum(
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
 
+    Null values add nothing. Once a sum passes 64 bits, that key's later sums mean nothing.
+
     Plan: rows are cut into (key, time chunk). Each chunk sums locally with a
     window; the total of all earlier chunks of the key comes from a small
     per-chunk table with its own prefix sum. ``order`` must start with
@@ -26,17 +28,17 @@ def running_sum(
     """
     c = df.withColumn("_c", chunk_id(F.col(chunk_time), chunk_seconds))
     w = Window.partitionBy(key, "_c").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = c.withColumn("_local", F.sum(value).over(w))
-    totals = c.groupBy(key, "_c").agg(F.sum(value).alias("_tot"))
+    local = c.withColumn("_local", F.try_sum(value).over(w))
+    totals = c.groupBy(key, "_c").agg(F.try_sum(value).alias("_tot"))
     wp = Window.partitionBy(key).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
-    before = totals.withColumn("_before", F.coalesce(F.sum("_tot").over(wp), F.lit(0))).select(
+    before = totals.withColumn("_before", F.coalesce(F.try_sum("_tot").over(wp), F.lit(0))).select(
         F.col(key).alias("_bk"), F.col("_c").alias("_bc"), "_before"
     )
     # Null keys form a group of their own, so the carry is joined null-safely. That also keeps Spark
     # from filtering one side only, so both sides share one read and one shuffle of the rows.
     cond = F.col(key).eqNullSafe(F.col("_bk")) & F.col("_c").eqNullSafe(F.col("_bc"))
     joined = local.join(before, cond, "inner")
-    return joined.withColumn(out, F.col("_local") + F.col("_before")).drop("_c", "_local", "_before", "_bk", "_bc")
+    return joined.withColumn(out, F.try_add(F.coalesce("_local", F.lit(0)), F.col("_before"))).drop("_c", "_local", "_before", "_bk", "_bc")
 
 
 def moving_stats(

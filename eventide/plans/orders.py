@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide.operators.joins import as_of_join, lookup_join
-from eventide.operators.usercode import StatefulTransformer, transform_with_state
 from eventide.plans import feeds
 from eventide.sources.changelog import latest_per_key
 
@@ -30,7 +28,7 @@ def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return o.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull())
 
 
-def _enriched(df: DataFrame, address: str) -> DataFrame:
+def with_address(df: DataFrame, address: str) -> DataFrame:
     return df.select(
         F.col("log_offset").alias("order_offset"),
         F.col("msg_key").alias("customer_id"),
@@ -47,14 +45,14 @@ def enrich_orders_with_address(spark: SparkSession, tables_dir: str) -> DataFram
     j = as_of_join(
         orders(spark, tables_dir), addresses, "msg_key", stream_time="log_time", how="inner", chunk_seconds=feeds.chunk_seconds(spark)
     )
-    return _enriched(j, "table_value")
+    return with_address(j, "table_value")
 
 
 def enrich_orders_global_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order with the customer's final address from a replicated table."""
     table = latest_address_table(spark, tables_dir).select("msg_key", F.col("msg_value").alias("_address"))
     j = lookup_join(orders(spark, tables_dir), table, "msg_key", "inner")
-    return _enriched(j, "_address")
+    return with_address(j, "_address")
 
 
 def retail_customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,33 +73,3 @@ def retail_customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         "customer_id", F.coalesce("purchases", F.lit(0)).alias("purchases"), F.coalesce("spent", F.lit(0.0)).alias("spent"), "last_purchase",
         F.coalesce("orders", F.lit(0)).alias("orders"), "last_order", "address",
     )
-
-
-class CurrentAddress(StatefulTransformer):
-    """Keeps a customer's address and gives it to each of their orders."""
-
-    def init(self):
-        return None
-
-    def transform(self, record: dict, state):
-        if not record["is_order"]:
-            return None, record["msg_value"]
-        if state is None:
-            return None, state
-        return {"log_offset": record["log_offset"], "msg_key": record["msg_key"], "msg_value": record["msg_value"], "address": state}, state
-
-
-def join_current_address(orders: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Streamed orders with the address current when they arrived; no address, no row.
-
-    Each customer's address is state, so it survives a restart. The result is
-    that of :func:`enrich_orders_with_address` if both topics are read at the
-    same pace: an address read in a later micro-batch than an order is too late
-    for it.
-    """
-    both = orders.where(F.col("msg_value").isNotNull()).withColumn("is_order", F.lit(True)).unionByName(addresses.withColumn("is_order", F.lit(False)))
-    joined = transform_with_state(
-        both.where(F.col("msg_key").isNotNull()), "msg_key", ["log_time", "is_order", "log_offset"], CurrentAddress(),
-        T.StructType.fromDDL("log_offset bigint, msg_key string, msg_value string, address string"),
-    )
-    return _enriched(joined, "address")

@@ -16,6 +16,7 @@ from eventide.operators.joins import has_partner, pairs_within
 from eventide.operators.running import running_sum
 from eventide.operators.usercode import StatefulTransformer, transform_with_state
 from eventide.plans import feeds
+from eventide.sources.sinks import work_folder
 from eventide.sources.topics import arrival_order
 
 PURCHASE_FIELDS = [
@@ -62,8 +63,8 @@ def amount() -> Column:
 
 
 def points(total: Column) -> Column:
-    """Whole reward points of an amount; one beyond 2^53, where a double no longer counts single points, earns none."""
-    return F.when(F.abs(total) <= 2**53, total).otherwise(F.lit(0.0)).cast("long")
+    """Whole reward points of an amount, truncated toward zero; null if 64 bits can't hold them."""
+    return F.when((total >= -(2.0**63)) & (total < 2.0**63), total).cast("long")
 
 
 def patterns(purchases: DataFrame) -> DataFrame:
@@ -144,32 +145,9 @@ def retail_outputs() -> dict:
 
 
 def retail_fanout_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows each retail output receives, counted in one pass over the purchase topic.
-
-    One aggregate over the decoded topic counts every output at once, so the
-    topic is read and decoded a single time; :func:`run_retail_job` writes the
-    outputs themselves.
-    """
-    from eventide.sources import records as R
-    from eventide.sources.topics import distinct_records
-
-    d = feeds.decoded(spark, tables_dir, "purchase_feed", R.PURCHASE)
-    ok = ~F.col("is_empty") & F.col("reject_reason").isNull()
-    route = route_column(F.col("department"))
-    flags = {
-        "patterns": ok,
-        "rewards": ok,
-        "purchases": ok & (F.col("price") > F.lit(MIN_PRICE)),
-        "coffee": ok & (route == COFFEE),
-        "electronics": ok & (route == ELECTRONICS),
-        "audit": ok & (F.col("employeeId") == F.lit(WATCHED_EMPLOYEE)),
-        "rejects": F.col("reject_reason").isNotNull(),
-    }
-    counts = {name: F.coalesce(cond, F.lit(False)) for name, cond in flags.items()}
-    once = distinct_records(d.select("log_offset", *[c.alias(n) for n, c in counts.items()]))
-    agg = once.agg(*[F.count(F.when(F.col(name), F.lit(1))).alias(name) for name in counts])
-    stack = ", ".join(f"'{n}', `{n}`" for n in counts)
-    return agg.selectExpr(f"stack({len(counts)}, {stack}) as (output, rows)").select("output", F.col("rows").cast("long"))
+    """Run the whole retail job into a new folder; how many rows did it write to each output?"""
+    counts = run_retail_job(spark, tables_dir, work_folder(spark, "retail"))
+    return spark.createDataFrame(list(counts.items()), "output string, rows bigint")
 
 
 def run_retail_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
@@ -209,6 +187,17 @@ def rewards_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.select(*REWARD_COLUMNS)
 
 
+def whole_points(total: float) -> int | None:
+    """:func:`points` of one amount."""
+    return int(total) if -(2.0**63) <= total < 2.0**63 else None
+
+
+def added(balance: int | None, points: int | None) -> int | None:
+    """A balance after more points. It stays unknown once 64 bits can't hold it."""
+    after = None if balance is None else balance + (points or 0)
+    return after if after is not None and -(2**63) <= after < 2**63 else None
+
+
 class RewardAccumulator(StatefulTransformer):
     """User code: keeps a customer's point balance and stamps it on each purchase."""
 
@@ -217,8 +206,8 @@ class RewardAccumulator(StatefulTransformer):
 
     def transform(self, record: dict, state):
         total = record["price"] * record["quantity"]
-        points = int(total) if abs(total) <= 2**53 else 0
-        state += points
+        points = whole_points(total)
+        state = added(state, points)
         row = {
             "log_offset": record["log_offset"],
             "customerKey": record["customerId"],
@@ -258,7 +247,7 @@ def rewards_running_total_user_state(spark: SparkSession, tables_dir: str) -> Da
 def reward_balances(purchases: DataFrame) -> DataFrame:
     """Points, purchases and last purchase of each customer, on a batch or a stream."""
     return purchases.where(F.col("customerId").isNotNull()).groupBy(F.col("customerId").alias("customerKey")).agg(
-        F.sum(points(amount())).alias("points"),
+        F.try_sum(points(amount())).alias("points"),
         F.count(F.lit(1)).alias("purchases"),
         F.max_by("log_offset", arrival_order()).alias("last_offset"),
     )
@@ -320,21 +309,23 @@ def coffee_share_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("share", F.col("with_coffee") / F.col("electronics"))
 
 
+def published(purchases: DataFrame, partitions: int = OUTPUT_PARTITIONS) -> DataFrame:
+    """Masked purchases as keyed JSON records, with the output partition of their customer."""
+    date_text = format_payload_date(F.col("purchaseDate"))
+    key = F.to_json(F.struct(F.col("customerId"), date_text.alias("transactionDate")))
+    value_fields = [date_text.alias("purchaseDate") if f == "purchaseDate" else F.col(f) for f in PAYLOAD_ORDER]
+    return purchases.withColumns({
+        "msg_key": key, "msg_value": F.to_json(F.struct(*value_fields)), "out_partition": F.pmod(F.xxhash64("customerId"), F.lit(partitions)).cast("int")})
+
+
 def publish_purchases_by_purchase_key(spark: SparkSession, tables_dir: str, partitions: int = OUTPUT_PARTITIONS) -> DataFrame:
     """Masked purchases as JSON records keyed by (customerId, purchase time).
 
     ``out_partition`` is a hash of the customer id, so all of a customer's
     records go to the same output partition.
     """
-    p = masked(feeds.purchases(spark, tables_dir))
-    date_text = format_payload_date(F.col("purchaseDate"))
-    key = F.to_json(F.struct(F.col("customerId"), date_text.alias("transactionDate")))
-    value_fields = [date_text.alias("purchaseDate") if f == "purchaseDate" else F.col(f) for f in PAYLOAD_ORDER]
-    value = F.to_json(F.struct(*value_fields))
-    return p.select(
-        "log_offset", "customerId", key.alias("msg_key"), value.alias("msg_value"),
-        F.pmod(F.xxhash64("customerId"), F.lit(partitions)).cast("int").alias("out_partition"),
-    )
+    p = published(masked(feeds.purchases(spark, tables_dir)), partitions)
+    return p.select("log_offset", "customerId", "msg_key", "msg_value", "out_partition")
 
 
 def write_purchases_by_customer(df: DataFrame, path: str) -> None:

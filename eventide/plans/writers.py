@@ -17,6 +17,7 @@ from eventide.plans import retail, text
 from eventide.sources import records as R
 from eventide.sources.sinks import append_once_per_batch, checkpoint_location, fan_out
 from eventide.sources.topics import distinct_records, read_topic, read_topic_stream, table_path
+from eventide.streaming.jobs import COPIES_WITHIN
 
 RECORD_TYPES = {
     "purchase_feed": R.PURCHASE,
@@ -58,7 +59,7 @@ def retail_stream(
     its batch id; replaying a batch after a failure overwrites the same rows.
     """
     decoded = R.decode(read_topic_stream(spark, source, max_files_per_trigger), R.PURCHASE)
-    decoded = decoded.dropDuplicates(["log_offset"])
+    decoded = distinct_records(decoded, COPIES_WITHIN)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)

@@ -7,6 +7,8 @@ checkpoint so that a restarted query neither loses nor repeats records.
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark import StorageLevel
@@ -36,11 +38,29 @@ def checkpoint_location(spark, name: str, explicit: str | None = None) -> str:
     return os.path.join(root, name)
 
 
+def work_folder(spark, name: str) -> str:
+    """A new folder for files that all machines must see, in ``spark.checkpoint.dir``.
+
+    Where that is unset, a local session gets a temporary folder; a cluster has none that would do.
+    """
+    root = checkpoint_root(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        root = tempfile.mkdtemp()
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4()}"
+
+
 def labelled_lines(df: DataFrame, label: str, key: Column, value: Column, *extra: str) -> DataFrame:
     """Render each record as ``[label]: key, value`` for a console or text tap."""
     return df.select(*extra, tagged_line(label, key, value).alias("line"))
 
 
+def print_lines(lines: DataFrame) -> None:
+    """Print the ``line`` of each record of a batch on the console of the worker that holds it."""
+    lines.select("line").foreach(lambda r: print(r.line, flush=True))
+
+
 def tap(df: DataFrame, label: str, key: Column, value: Column, sink: str = "console", name: str | None = None, trigger_once: bool = False):
     """Start a labelled rendering of a streaming DataFrame as its own query.
 
@@ -59,19 +79,20 @@ def tap(df: DataFrame, label: str, key: Column, value: Column, sink: str = "cons
     return writer.start()
 
 
-def append_once_per_batch(df: DataFrame, batch_id: int, path: str, key_cols: list[str]) -> None:
+def append_once_per_batch(df: DataFrame, batch_id: int, path: str, key_cols: list[str], partition_cols: tuple[str, ...] = ()) -> None:
     """Append a micro-batch to a parquet store so that replaying it adds nothing.
 
     Rows are written under ``batch_id=<id>``; a replayed batch overwrites the
     same partition (dynamic partition overwrite), so the store holds each batch
-    once. Rows are unique within the batch on ``key_cols``.
+    once. Rows are unique within the batch on ``key_cols``. ``partition_cols``
+    divide a batch's rows further, into folders of their own.
     """
     (
         df.dropDuplicates(key_cols)
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("batch_id", *partition_cols)
         .parquet(path)
     )
 

@@ -17,6 +17,7 @@ batch DataFrame or as a stream of parquet files.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,29 @@ def read_topic_stream(
     return stream
 
 
+def topic_files(tables_dir: str, name: str) -> str:
+    """The dump of topic ``name`` as a path that streams can read, whether it is a folder or a single file."""
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
+def heartbeat(spark: SparkSession, clock: str, time: datetime) -> None:
+    """Note in the folder ``clock`` that all records up to ``time`` have been delivered.
+
+    Jobs that wait for time to pass would wait forever on a quiet topic; see :func:`with_clock`.
+    """
+    spark.createDataFrame([(0, 0, time, None, None)], ENVELOPE).coalesce(1).write.mode("append").parquet(clock)
+
+
+def with_clock(stream: DataFrame, time: str, delay: str, clock: str | None = None) -> DataFrame:
+    """``stream`` with a watermark ``delay`` behind the largest ``time`` read, or behind the last :func:`heartbeat` in ``clock``."""
+    if clock is None:
+        return stream.withWatermark(time, delay)
+    beats = read_topic_stream(stream.sparkSession, clock).select(F.col("log_time").alias(time), F.lit(True).alias("_beat"))
+    both = stream.withColumn("_beat", F.lit(False)).unionByName(beats, allowMissingColumns=True).withWatermark(time, delay)
+    # Rows come out of a generator, so filters stop above the watermark and it sees every heartbeat.
+    return both.select(F.explode(F.array(F.struct("*"))).alias("_r")).select("_r.*").where("not _beat").drop("_beat")
+
+
 def _highest_offset(spark: SparkSession, path: str) -> int:
     """Highest ``log_offset`` in a topic folder, -1 when it holds no records yet."""
     from pyspark.errors import AnalysisException
@@ -108,8 +132,10 @@ def distinct_records(records: DataFrame, watermark: str | None = None) -> DataFr
     job needs, so the shuffle carries only those.
 
     On a stream the state keeps every ``log_offset`` seen unless ``watermark``
-    bounds it on ``log_time``; copies share ``log_time``, so a watermark longer
-    than the redelivery delay is exact.
+    bounds it on ``log_time``. A copy shares its record's ``log_time``, so it is
+    either still known or behind the watermark, however late it comes. A record
+    read for the first time that far behind the newest one would be lost, so
+    choose a watermark longer than partitions or files can be out of step.
     """
     if records.isStreaming:
         if watermark is not None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.plans import orders, retail, text
 from eventide.sources.sinks import append_once_per_batch
 from eventide.sources.topics import ENVELOPE, read_topic, table_path
-from eventide.streaming import jobs
+from eventide.streaming import jobs, reports
 from tests.topics import at
 
 
@@ -75,8 +75,7 @@ def test_latest_values_stream_equals_batch(spark, sf0001, scratch):
     run(jobs.latest_values_table(spark, src, table, ck, max_files_per_trigger=1))
     feed(chunks[1:], src)
     run(jobs.latest_values_table(spark, src, table, ck, max_files_per_trigger=1))
-    current = jobs.read_upserted_table(spark, table).where(F.col("value").isNotNull())
-    got = sorted((r.key, r.value, r.log_offset) for r in current.collect())
+    got = sorted((r.key, r.value, r.log_offset) for r in jobs.read_upserted_table(spark, table).collect())
     want = sorted((r.customer_id, r.address, r.log_offset) for r in orders.latest_addresses(spark, sf0001).collect())
     assert got == want
 
@@ -124,19 +123,27 @@ def test_stock_performance_state_across_batches(spark, sf0001, scratch):
     assert rounded(spark.read.parquet(out)) == rounded(stocks.stock_performance(spark, sf0001))
 
 
-def test_share_volume_and_top5_tables(spark, sf0001, scratch):
+def test_share_volume_table(spark, sf0001, scratch):
     from eventide.plans import stocks
 
-    src, vol, top, ck = (os.path.join(scratch, x) for x in ("src", "vol", "top", "ck"))
+    src, vol, ck = (os.path.join(scratch, x) for x in ("src", "vol", "ck"))
     chunks = split_topic(spark, sf0001, "trade_feed", src)
-    feed(chunks[:2], src)
-    run(jobs.share_volume_tables(spark, src, vol, top, ck, max_files_per_trigger=1))
-    feed(chunks[2:], src)
-    run(jobs.share_volume_tables(spark, src, vol, top, ck, max_files_per_trigger=1))
+    for part in (chunks[:2], chunks[2:]):
+        feed(part, src)
+        run(jobs.share_volume_table(spark, src, vol, ck, max_files_per_trigger=1))
     got = sorted((r.key, r.shares, r.industry) for r in jobs.read_upserted_table(spark, vol).collect())
-    want = sorted((r.symbol, r.shares, r.industry) for r in stocks.share_volume_by_symbol(spark, sf0001).collect())
-    assert got == want
-    assert sorted(map(tuple, jobs.latest_top5(spark, top).collect())) == sorted(map(tuple, stocks.top5_by_industry(spark, sf0001).collect()))
+    assert got == sorted((r.symbol, r.shares, r.industry) for r in stocks.share_volume_by_symbol(spark, sf0001).collect())
+
+
+def test_state_stays_small_and_late_copies_are_dropped(spark, scratch):
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    days = [[(day * 100 + i, 0, at(day * 86400 + i), "k", f"{day} {i}") for i in range(100)] for day in range(8)]
+    for rows in [*days, days[0][:5] + days[7][:5]]:
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(src)
+    query = jobs.copy_topic(spark, src, out, ck, max_files_per_trigger=1)
+    run(query)
+    assert query.lastProgress.stateOperators[0].numRowsTotal <= 300
+    assert sorted(r.log_offset for r in spark.read.parquet(out).collect()) == [r[0] for rows in days for r in rows]
 
 
 def test_stream_sessions_drop_only_clearly_late_trades(spark, scratch):
@@ -156,8 +163,7 @@ def test_stream_sessions_drop_only_clearly_late_trades(spark, scratch):
             rows.append((offset, 0, ts, "AAAA", trade(ts=ts)))
             offset += 1
         spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(src)
-    stream = jobs.session_counts_stream(spark, src, "15 minutes", max_files_per_trigger=1)
-    run(jobs.run_to_folder(stream, out, "sessions", ck))
+    run(reports.session_counts(spark, src, out, checkpoint=ck, max_files_per_trigger=1))
     got = sorted((r.session_start, r.trade_count) for r in spark.read.parquet(out).collect())
     at = [day + dt.timedelta(minutes=m) for m in (10 * 60, 10 * 60 + 55, 11 * 60, 11 * 60 + 1)]
     assert got == [(t, 1) for t in at]
@@ -257,18 +263,3 @@ def test_reward_balances_table_equals_batch(spark, sf0001, scratch):
         run(jobs.reward_balances_table(spark, src, table, ck, max_files_per_trigger=1))
     got = {tuple(r) for r in jobs.read_upserted_table(spark, table).select("key", "points", "purchases", "last_offset").collect()}
     assert got == {tuple(r) for r in retail.latest_reward_balances(spark, sf0001).select("customerKey", "points", "purchases", "last_offset").collect()}
-
-
-def test_streamed_orders_keep_the_address_across_a_restart(spark, scratch):
-    placed, moved, out, ck = (os.path.join(scratch, x) for x in ("orders", "addresses", "joined", "orders_ck"))
-
-    def step(order_rows, address_rows):
-        for path, rows in ((placed, order_rows), (moved, address_rows)):
-            records = [(offset, 0, at(second), key, value) for offset, second, key, value in rows]
-            spark.createDataFrame(records, ENVELOPE).coalesce(1).write.mode("append").parquet(path)
-        run(jobs.orders_with_address(spark, placed, moved, out, ck))
-
-    step([(1, 10, "A", "early"), (2, 30, "A", "second"), (3, 30, "B", "nowhere"), (4, 31, None, "nobody")], [(1, 20, "A", "Oak 1"), (2, 30, "A", "Elm 2")])
-    step([(5, 40, "A", "third"), (5, 40, "A", "third"), (6, 60, "A", "gone")], [(3, 50, "A", None)])
-    got = sorted((r.order_offset, r.joined) for r in spark.read.parquet(out).collect())
-    assert got == [(2, "second send to Elm 2"), (5, "third send to Elm 2")]

@@ -23,10 +23,14 @@ def test_wrong_payloads_are_rejected_once(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [retail.purchase_rewards, retail.rewards_running_total, retail.rewards_running_total_user_state])
-def test_an_extreme_price_earns_no_points(spark, tmp_path, job):
-    write_topic(spark, str(tmp_path), "purchase_feed", [(0, at(0), None, purchase(price=7.9)), (1, at(1), None, purchase(price=1e300)), (2, at(2), None, purchase(price=2.0))])
-    assert [r.currentRewardPoints for r in job(spark, str(tmp_path)).orderBy("log_offset").collect()] == [7, 0, 2]
-    assert retail.latest_reward_balances(spark, str(tmp_path)).first().points == 9
+def test_points_reach_as_far_as_64_bits(spark, tmp_path, job):
+    prices = [7.9, 1e16, -2.9, 9.2e18, 9.2e18, 1e300, 2.0]
+    write_topic(spark, str(tmp_path), "purchase_feed", [(i, at(i), None, purchase(price=p)) for i, p in enumerate(prices)] + [(9, at(9), None, purchase(customer="CU2", price=4.5))])
+    rows = job(spark, str(tmp_path)).orderBy("log_offset").collect()
+    assert [r.currentRewardPoints for r in rows] == [7, 10**16, -2, int(9.2e18), int(9.2e18), None, 2, 4]
+    if job is not retail.purchase_rewards:
+        assert [r.totalRewardPoints for r in rows][:3] + [rows[-1].totalRewardPoints] == [7, 10**16 + 7, 10**16 + 5, 4]
+    assert {r.customerKey: r.points for r in retail.latest_reward_balances(spark, str(tmp_path)).collect()}["CU2"] == 4
 
 
 def test_a_click_beyond_all_times_is_rejected(spark, tmp_path):
