@@ -135,9 +135,12 @@ def decode(records: DataFrame, record: RecordType, value_col: str = "msg_value")
         bad_date = bad_date | (p["timestamp"]["seconds"].isNotNull() & click_time(p["timestamp"]).isNull())
 
     # The JSON reader turns numbers, booleans, objects and arrays in a string
-    # field into text; only the payload shows that the field has the wrong type.
-    strings = "|".join(name for name, dtype in record.fields if dtype == T.StringType() or name in record.date_fields)
-    not_string = value.rlike(rf'"({strings})"\s*:\s*[^"\sn]')
+    # field into text. Where the payload looks as if it held such a field, its
+    # own fields tell; those of nested objects don't count.
+    strings = [name for name, dtype in record.fields if dtype == T.StringType() or name in record.date_fields]
+    own = F.map_entries(F.from_json(value, "map<string, variant>"))
+    wrong = F.exists(own, lambda e: e["key"].isin(strings) & ~F.schema_of_variant(e["value"]).isin("STRING", "VOID"))
+    not_string = F.when(value.rlike(rf'"({"|".join(strings)})"\s*:\s*[^"\sn]'), F.coalesce(wrong, F.lit(False))).otherwise(F.lit(False))
 
     reason = (
         F.when(value.isNull(), F.lit(None).cast("string"))

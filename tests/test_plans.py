@@ -47,7 +47,7 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
 
 
 @pytest.mark.parametrize("job", [retail.correlate_coffee_electronics, retail.correlate_coffee_electronics_left,
-                                 retail.correlate_coffee_electronics_outer, retail.retail_fanout_counts])
+                                 retail.correlate_coffee_electronics_outer])
 def test_purchases_are_read_once(spark, sf0001, job):
     assert plan_text(job(spark, sf0001)).count("FileScan") == 1
 

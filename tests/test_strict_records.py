@@ -13,7 +13,7 @@ WRONG = [
 
 
 def test_wrong_payloads_are_rejected_once(spark, tmp_path):
-    good = purchase(item='say \\"firstName\\": 5', loyaltyTier=3)
+    good = purchase(item='say \\"firstName\\": 5', loyaltyTier=3, extra={"storeId": 7, "more": [{"price": "x", "zipCode": True}]})
     rows = [(i, at(i), None, v) for i, v in enumerate([good, *WRONG, '{"firstName":null}'])]
     write_topic(spark, str(tmp_path), "purchase_feed", rows + rows[2:4])
     rejects = {r.log_offset: r.msg_value for r in retail.purchase_rejects(spark, str(tmp_path)).collect()}

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from eventide.plans import retail, stocks, text, writers
 from tests.test_streaming import feed, run, split_topic
 
@@ -50,3 +52,12 @@ def test_many_topics_tagged_and_counted_once(spark, sf0001):
         "ticker": feeds.topic(spark, sf0001, "ticker_feed").count(),
         "clicks": feeds.topic(spark, sf0001, "click_feed").count(),
     }
+
+
+def test_all_outputs_come_from_one_reading(spark, tmp_path):
+    from eventide.sources.sinks import fan_out
+
+    rows = spark.range(50).withColumn("reading", F.expr("uuid()"))
+    assert fan_out(rows, {"all": lambda df: df, "few": lambda df: df.where("id < 7")}, str(tmp_path)) == {"all": 50, "few": 7}
+    everything, few = ({tuple(r) for r in spark.read.parquet(str(tmp_path / name)).collect()} for name in ("all", "few"))
+    assert few < everything
