@@ -25,8 +25,11 @@ COMPARED, DIFFERENT = 8, 0.1
 #: Words that tell licences apart, as do numbers after one of the words that announce a version.
 TELLING = {"affero", "apache", "bsd", "isc", "lesser", "mit", "mozilla"}
 VERSION = {"license", "v", "version"}
-#: Characters that a notice may have before its first cue.
-BEFORE = 250
+#: Words that may be missing or added in a wording of under ``SHORT`` words, up to ``LOOSE`` of them.
+FILLERS = {"a", "an", "and", "is", "license", "of", "terms", "the", "this", "under", "version"}
+SHORT, LOOSE = 10, 4
+#: Words that a notice may have before its first cue.
+BEFORE = 40
 
 #: Customary wordings of notices, by SPDX identifier.
 TEMPLATES = {
@@ -103,10 +106,18 @@ TEMPLATES = {
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
+#: Endings of the identifiers of licences that later versions may replace.
+LATER = {"AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0"}
+
 WORD = re.compile(r"\w+(?:[.'-]\w+)*")
 FOUND = "array<struct<license string, start int, end int, saved double, missing array<string>, added array<string>>>"
 
 
+def plain(word: str) -> str:
+    """A word in small letters; versions without ``v`` and ``.0``, so ``v3.0`` is 3."""
+    return re.sub(r"^v(?=\d)|\.0$", "", word.lower())
+
+
 def tells(words: list[str], at: int) -> bool:
     """Whether the word there is part of a licence's name or version."""
     word, before = words[at], words[at - 1] if at else ""
@@ -116,7 +127,9 @@ def tells(words: list[str], at: int) -> bool:
 class Template:
     def __init__(self, license: str, text: str):
         self.license = license
-        self.words = [w.lower() for w in WORD.findall(text)]
+        self.words = [plain(w) for w in WORD.findall(text)]
+        n = len(self.words)
+        self.slack = int(n * DIFFERENT) if n >= SHORT else LOOSE if n > 2 else 0
         content = " ".join(self.words).encode()
         self.with_it = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
         self.size = len(zstandard.compress(content))
@@ -127,7 +140,7 @@ class Template:
         longest = match.find_longest_match()
         if not longest.size:
             return None
-        slack = int(len(self.words) * DIFFERENT)
+        slack = self.slack
         first = max(0, longest.b - longest.a - slack)
         match.set_seq2(words[first : longest.b - longest.a + len(self.words) + slack])
         same = [m for m in match.get_matching_blocks() if m.size]
@@ -135,7 +148,7 @@ class Template:
         changes = [c for c in match.get_opcodes() if c[0] != "equal"]
         missing = [w for _, a, b, _, _ in changes for w in self.words[a:b]]
         added = [w for _, _, _, a, b in changes for w in match.b[max(a, begin) : min(b, end)]]
-        if len(missing) + len(added) > slack:
+        if len(missing) + len(added) > slack or (len(self.words) < SHORT and not FILLERS.issuperset(missing + added)):
             return None
         other = any(tells(self.words, i) for _, a, b, _, _ in changes for i in range(a, b)) or any(
             tells(match.b, i) for _, _, _, a, b in changes for i in range(max(a, begin), min(b, end)))
@@ -144,7 +157,25 @@ class Template:
 
 @cache
 def templates() -> list[Template]:
-    return [Template(name, text) for name, texts in TEMPLATES.items() for text in texts]
+    identifiers = [(name, f"SPDX-License-Identifier: {name}{end}") for name in TEMPLATES for end in ("", "-only", "-or-later") if not end or name in LATER]
+    return [Template(name, text) for name, text in [*((name, text) for name, texts in TEMPLATES.items() for text in texts), *identifiers]]
+
+
+def words_around(text: str, done: int, cue: int, after: int) -> list[re.Match]:
+    """At least ``BEFORE`` words before the cue, if there are so many behind ``done``, and ``after`` from it on, however far apart they stand."""
+    reach = 8 * BEFORE
+    while True:
+        start = max(done, cue - reach)
+        if start == done or sum(1 for _ in WORD.finditer(text, start, cue)) > BEFORE:
+            break
+        reach *= 4
+    spans = []
+    for span in WORD.finditer(text, start):
+        spans.append(span)
+        after -= span.end() > cue
+        if not after:
+            break
+    return spans
 
 
 def notices(text: str) -> list[dict]:
@@ -153,9 +184,8 @@ def notices(text: str) -> list[dict]:
     for cue in re.finditer(CUE, text, re.IGNORECASE):
         if cue.start() < done:
             continue
-        start = max(done, cue.start() - BEFORE)
-        spans = list(WORD.finditer(text, start, cue.start() + 12 * longest))
-        words = [s[0].lower() for s in spans]
+        spans = words_around(text, done, cue.start(), 2 * longest)
+        words = [plain(s[0]) for s in spans]
         at = next((i for i, s in enumerate(spans) if s.end() > cue.start()), 0)
         alone: dict[int, tuple[int, bytes, int]] = {}
         ranked = []
@@ -170,7 +200,7 @@ def notices(text: str) -> list[dict]:
         ranked.sort(key=lambda x: -x[0])
         fitting = []
         for saved, first, template in ranked[:COMPARED]:
-            difference = template.difference(words[first : at + int(len(template.words) * (1 + DIFFERENT))])
+            difference = template.difference(words[first : at + len(template.words) + template.slack])
             if difference and difference[0] <= at - first < difference[1]:
                 begin, end, missing, added = difference
                 # Best: most words found, then fewest missing or added, then most saved.
@@ -186,7 +216,8 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     """``id_col, license, start, end, saved, missing, added, exact``: one row for each notice in each whole text.
 
     ``start`` and ``end`` count characters. Up to a tenth of a template's words
-    may be missing or added, but none of a licence's name or version; ``exact`` is true if none is. Texts without a
+    may be missing or added, in short ones a few words like "the terms of", but
+    none of a licence's name or version; ``exact`` is true if none is. Texts without a
     notice, null and empty ones give no row; repeated rows give repeated rows.
     """
     speaking = docs.where(docs[text_col].rlike(f"(?i){CUE}"))

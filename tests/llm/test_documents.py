@@ -40,6 +40,25 @@ def test_notices_and_their_differences():
             assert [(n["license"], n["missing"], n["added"]) for n in licenses.notices(f"word {wording} word")] == [(name, [], [])]
 
 
+def test_customary_short_forms():
+    for text, name in [
+        ("Licensed under the terms of the MIT license.", "MIT"), ("It is licensed under MIT.", "MIT"), ("SPDX-License-Identifier: MIT", "MIT"),
+        ("# SPDX-License-Identifier: Apache-2.0", "Apache-2.0"), ("SPDX-License-Identifier: GPL-2.0-or-later\n", "GPL-2.0"),
+        ("Licensed under the Apache License 2.0", "Apache-2.0"), ("Licensed under the GNU General Public License v3.0", "GPL-3.0"),
+        ("Licensed under the GNU Lesser General Public License v2.1", "LGPL-2.1"), ("licensed under the terms of the BSD 3-Clause license", "BSD-3-Clause"),
+    ]:
+        assert [n["license"] for n in licenses.notices(text)] == [name], text
+    for text in ["Licensed under the Fish License", "licensed under the BSD License", "Licensed under the Apache License 1.1", "SPDX-License-Identifier: MIT-0",
+                 "Licensed under the GNU General Public License v4.0", "The license of the driver is under review."]:
+        assert licenses.notices(text) == [], text
+
+
+def test_white_space_inside_a_notice_does_not_matter():
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "MIT", "Apache-2.0"):
+        indented = licenses.TEMPLATES[name][-1].replace(" ", "\n" + " " * 40)
+        assert [(n["license"], n["missing"], n["added"]) for n in licenses.notices("word " * 50 + indented + " word" * 50)] == [(name, [], [])]
+
+
 def test_headers_of_related_licences_are_told_apart():
     header = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
               "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
