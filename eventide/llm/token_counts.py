@@ -32,10 +32,12 @@ def words(text: str) -> list[str]:
     """The stretches of a text that are encoded apart, each without one leading space.
 
     No token holds a line break or a space behind a visible character, so
-    tokens never reach over these borders.
+    tokens never reach over these borders. The model writes spaces as ``▁``, so
+    that character counts as one.
     """
     if not text:
         return []
+    text = text.replace("▁", " ")
     parts = text.replace("\n", " \n").split(" ")
     if "" not in parts:
         return parts

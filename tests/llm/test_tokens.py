@@ -52,7 +52,9 @@ def test_chunks_are_reused_and_joined_exactly():
 def test_counts_equal_the_library():
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     lengths = token_counts.Lengths({}, MODEL)
-    for text in ODD + mixed_texts(3, 40):
+    rng = random.Random(5)
+    spaced = ["".join(rng.choices("▁▁  ab\nthe é漢", k=rng.randint(1, 9))) for _ in range(3000)]
+    for text in ODD + mixed_texts(3, 40) + spaced:
         assert sum(map(lengths.__getitem__, token_counts.words(text))) == len(library.encode(text))
 
 
