@@ -145,5 +145,8 @@ def document_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id."""
-    return without(docs, near_duplicates(docs).where("component_id <> doc_id").select("doc_id"))
+    """One document of each group of near-duplicates: that with the smallest id. Of equal rows one stays."""
+    groups = cut_lineage(near_duplicates(docs))
+    repeated = groups.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    others = without(docs, groups.where("component_id <> doc_id").select("doc_id").union(repeated))
+    return others.unionByName(docs.join(cut_lineage(repeated), "doc_id", "left_semi").distinct())

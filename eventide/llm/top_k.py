@@ -79,7 +79,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
     """``query_id, rank, id_col, score``: the k candidates with the highest inner product for each query, exactly.
 
     Components are multiplied by ``scale`` and rounded down first. A query's
-    own row is no candidate; equal scores go to smaller ids. Vectors that are
+    own rows are no candidates; equal scores go to smaller ids. A repeated query
+    is searched once (of different vectors with one id, the smallest); repeated
+    candidates count as often as they stand there. Vectors that are
     null or hold null or non-finite components take no part; shorter vectors
     count as ending in zeros. Scores beyond 64 bits stay at the limit.
     """
@@ -87,15 +89,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
         return df.select(df[id_col].cast("bigint").alias("id"), df[vector_col].alias("vector")).where(all_finite("vector"))
 
     shards = max(1, math.ceil(vectors.count() / SHARD))
+    asked = usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
     blocks = max(1, math.ceil(queries.count() / BLOCK))
     numbered = lambda df, own, n, other, m: df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1)).cast("array<bigint>")))
     left = numbered(usable(vectors), "shard", shards, "block", blocks).groupBy("shard", "block")
-    right = numbered(usable(queries), "block", blocks, "shard", shards).groupBy("shard", "block")
+    right = numbered(asked, "block", blocks, "shard", shards).groupBy("shard", "block")
 
-    def meet(candidates: pa.Table, asked: pa.Table) -> pa.Table:
-        rows = candidates["vector"].to_pylist() + asked["vector"].to_pylist()
+    def meet(candidates: pa.Table, seeking: pa.Table) -> pa.Table:
+        rows = candidates["vector"].to_pylist() + seeking["vector"].to_pylist()
         numbers, n = whole_numbers(matrix(rows), scale), candidates.num_rows
-        out = search((candidates["id"].to_numpy(), numbers[:n]), (asked["id"].to_numpy(), numbers[n:]), k) if rows else ([], [], [])
+        out = search((candidates["id"].to_numpy(), numbers[:n]), (seeking["id"].to_numpy(), numbers[n:]), k) if rows else ([], [], [])
         return pa.table({"query_id": pa.array(out[0], pa.int64()), "id": pa.array(out[1], pa.int64()), "score": pa.array(out[2], pa.int64())})
 
     found = left.cogroup(right).applyInArrow(meet, "query_id bigint, id bigint, score bigint")

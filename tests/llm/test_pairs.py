@@ -173,8 +173,11 @@ def test_top_k_equals_scoring_all(spark, monkeypatch):
     want = {(q, rank + 1, i, int(x[i] @ x[q])) for q in range(0, len(x), 35)
             for rank, i in enumerate([i for i in np.lexsort((np.arange(len(x)), -(x @ x[q]))).tolist() if i != q][:10])}
     assert {tuple(r) for r in top_k.top_k(table, table.where("vec_id % 35 = 0")).collect()} == want
+    assert {tuple(r) for r in top_k.top_k(table, table.where("vec_id % 35 = 0").union(table.where("vec_id = 0"))).collect()} == want
     few = table.where("vec_id < 4")
     assert top_k.top_k(few, few).count() == 12
+    twice = top_k.top_k(few.union(few.where("vec_id = 0")), few.where("vec_id = 0").union(few.where("vec_id = 0")))
+    assert sorted((r["rank"], r.vec_id) for r in twice.collect())[0][0] == 1 and {r.vec_id for r in twice.collect()} == {1, 2, 3} and twice.count() == 3
     assert top_k.top_k(table.limit(0), few).count() == 0
 
 
@@ -187,3 +190,12 @@ def test_threshold_stops_early_and_scores_large_numbers_exactly():
     assert lists.scored < 2500
     big = np.array([[2.0**40, 1.0], [2.0**40, 2.0]])
     assert top_k.search((np.array([1, 2]), big), (np.array([9]), np.array([[2.0**20, 1.0]])), 2) == ([9, 9], [2, 1], [2**60 + 2, 2**60 + 1])
+
+
+def test_one_of_equal_rows_stays(spark):
+    text = "a quiet text of its own about ships and harbours in the north"
+    rows = [(1, text, "x"), (1, text, "x"), (2, text, "y"), (3, "something else entirely, said once and never again by anybody", None), (4, None, None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    kept = simhash.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3], rows[4]]
