@@ -52,12 +52,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not in ``ids``, a table of one column of the same name.
-
-    The ids are written first: Spark then knows their size, and sends them to
-    the documents instead of moving texts while they are few.
-    """
-    folder = f"{shared_folder(docs.sparkSession)}/ids-{uuid.uuid4()}"
+def noted(ids: DataFrame) -> DataFrame:
+    """``ids``, written to the shared folder first: Spark then knows their size, and sends them to the texts instead of moving texts while they are few."""
+    folder = f"{shared_folder(ids.sparkSession)}/ids-{uuid.uuid4()}"
     ids.write.parquet(folder)
-    return docs.join(docs.sparkSession.read.parquet(folder), ids.columns, "left_anti").select(docs.columns)
+    return ids.sparkSession.read.parquet(folder)
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is not in ``ids``, a table of one column of the same name."""
+    return docs.join(noted(ids), ids.columns, "left_anti").select(docs.columns)

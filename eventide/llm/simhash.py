@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import cut_lineage, map_column, without
+from eventide.llm.batches import cut_lineage, map_column, noted, without
 from eventide.llm.components import connected_components, pair_parts, smallest_linked
 
 #: Fingerprints that the upper splits are fitted on, and those wanted in a shard and in a leaf.
@@ -149,4 +149,4 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
     groups = cut_lineage(near_duplicates(docs))
     repeated = groups.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
     others = without(docs, groups.where("component_id <> doc_id").select("doc_id").union(repeated))
-    return others.unionByName(docs.join(cut_lineage(repeated), "doc_id", "left_semi").distinct())
+    return others.unionByName(docs.join(noted(repeated), "doc_id", "left_semi").distinct())
