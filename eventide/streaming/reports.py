@@ -34,14 +34,24 @@ LATENESS = "901 seconds"
 
 
 @contextmanager
-def rocksdb_state(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside keep their state in RocksDB, which timers and several states per key need."""
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Queries started inside run with this setting; the session's own comes back afterwards."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(PROVIDER, before) if before else spark.conf.unset(PROVIDER)
+        spark.conf.set(name, before) if before else spark.conf.unset(name)
+
+
+def rocksdb_state(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB, which timers and several states per key need."""
+    return setting(spark, PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+def one_state_per_core(spark: SparkSession):
+    """Queries started inside divide their state by the cores there are; on streams Spark can't join small parts while running."""
+    return setting(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
 
 
 def orders_with_address(spark: SparkSession, orders: str, addresses: str, target: str, clock: str | None = None, checkpoint: str | None = None,
