@@ -7,6 +7,8 @@ exactly (case and spaces matter).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -169,30 +171,36 @@ def customer_trade_session_totals(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-def late_trade_session_counts(
-    spark: SparkSession, tables_dir: str, retention_seconds: int = RETENTION_SECONDS, chunk_seconds: int = 60
-) -> DataFrame:
-    """Session counts that accept a late trade only while its window is retained.
+def with_lateness(trades: DataFrame, newest_before: datetime | None = None, retention_seconds: int = RETENTION_SECONDS, chunk_seconds: int = 60) -> DataFrame:
+    """Add ``late``: did the trade come more than ``retention_seconds`` of event time behind one that arrived earlier?
 
-    Stream time is the largest event time among records that arrived earlier
-    (arrival order). A trade is dropped when its event time is more than
-    ``retention_seconds`` behind that stream time, as a stream with a
-    ``retention_seconds`` watermark would drop it; the rest form sessions.
+    ``newest_before`` is the largest event time of trades that arrived before all of these.
     The running maximum is computed per log-time chunk plus a prefix over the
     small table of chunk maxima, so no single task sees the whole feed.
     """
-    t = feeds.trades(spark, tables_dir, [*SESSION_COLUMNS, "log_time"])
-    c = t.withColumn("_c", chunk_id(F.col("log_time"), chunk_seconds))
+    c = trades.withColumn("_c", chunk_id(F.col("log_time"), chunk_seconds))
     w = Window.partitionBy("_c").orderBy("log_time", "log_offset").rowsBetween(Window.unboundedPreceding, -1)
     local = c.withColumn("_local_max", F.max("event_time").over(w))
     # Counted and joined null-safely: otherwise Spark would read the trades anew for the chunk maxima.
     chunk_max = c.groupBy("_c").agg(F.max("event_time").alias("_m"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0)
     earlier = F.max("_m").over(Window.orderBy("_c").rowsBetween(Window.unboundedPreceding, -1))
     before = chunk_max.select(F.col("_c").alias("_bc"), earlier.alias("_before"))
-    stamped = lookup_join(local, before, F.col("_c").eqNullSafe(F.col("_bc")), "inner").withColumn("_stream_time", F.greatest("_local_max", "_before"))
-    on_time = stamped.where(
-        F.col("_stream_time").isNull() | (F.col("event_time") >= F.col("_stream_time") - F.expr(f"INTERVAL {retention_seconds} SECONDS"))
-    ).drop("_c", "_bc", "_local_max", "_before", "_stream_time")
+    stamped = lookup_join(local, before, F.col("_c").eqNullSafe(F.col("_bc")), "inner")
+    stream_time = F.greatest("_local_max", "_before", F.lit(newest_before).cast("timestamp"))
+    late = F.col("event_time") < stream_time - F.expr(f"INTERVAL {retention_seconds} SECONDS")
+    return stamped.withColumn("late", F.coalesce(late, F.lit(False))).drop("_c", "_bc", "_local_max", "_before")
+
+
+def late_trade_session_counts(
+    spark: SparkSession, tables_dir: str, retention_seconds: int = RETENTION_SECONDS, chunk_seconds: int = 60
+) -> DataFrame:
+    """Session counts that accept a late trade only while its window is retained.
+
+    Trades more than ``retention_seconds`` behind an earlier arrival are
+    dropped, as a stream with such a watermark would drop them; the rest form sessions.
+    """
+    trades = feeds.trades(spark, tables_dir, [*SESSION_COLUMNS, "log_time"])
+    on_time = with_lateness(trades, None, retention_seconds, chunk_seconds).where("not late")
     return trade_sessions(on_time).select(*SUMMARY_KEYS, "session_start", "session_end", "trade_count")
 
 

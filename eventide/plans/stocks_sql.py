@@ -226,3 +226,15 @@ SELECT log_offset, log_time, msg_value, reject_reason AS reason FROM trades_raw_
 
 CLICK_REJECTS = f"""WITH {CLICKS}
 SELECT log_offset, log_time, msg_value, reject_reason AS reason FROM clicks_all WHERE reject_reason IS NOT NULL"""
+
+TRADE_SESSIONS_LATE_OUTPUT = f"""WITH {TRADES.replace("trades AS (", "every_trade AS (")},
+marked AS (
+    SELECT *, COALESCE(event_time < max(event_time) OVER (ORDER BY log_time, log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                       - INTERVAL 15 MINUTES, false) AS late
+    FROM every_trade
+),
+trades AS (SELECT * FROM marked WHERE NOT late),
+{_sessions(_KEYS)}
+SELECT m.log_offset, m.customerId, m.symbol, m.industry, m.event_time, m.late, s.session_start, s.session_end
+FROM marked m LEFT JOIN sessions s ON NOT m.late AND m.event_time BETWEEN s.session_start AND s.session_end
+ AND s.customerId IS NOT DISTINCT FROM m.customerId AND s.symbol IS NOT DISTINCT FROM m.symbol AND s.industry IS NOT DISTINCT FROM m.industry"""

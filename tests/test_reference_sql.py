@@ -9,11 +9,11 @@ import os
 
 import pytest
 
-from eventide.plans import orders, orders_sql, retail, retail_sql, stocks, stocks_sql, text, text_sql
+from eventide.plans import orders, orders_sql, retail, retail_sql, stocks, stocks_sql, text, text_sql, trading, trading_sql
 from eventide.plans.compare import diff, duckdb_views
 
 PAIRS = []
-for job_module, sql_module in [(stocks, stocks_sql), (retail, retail_sql), (text, text_sql), (orders, orders_sql)]:
+for job_module, sql_module in [(stocks, stocks_sql), (retail, retail_sql), (text, text_sql), (orders, orders_sql), (trading, trading_sql)]:
     for const in sorted(dir(sql_module)):
         if const.isupper() and isinstance(getattr(sql_module, const), str) and hasattr(job_module, const.lower()):
             PAIRS.append((const.lower(), getattr(job_module, const.lower()), getattr(sql_module, const)))
