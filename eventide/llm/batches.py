@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -11,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from eventide.sources.sinks import work_folder
+
 #: Rows handled at a time in a Python worker; bounds memory when texts are long.
 ROWS = 256
 
@@ -39,10 +40,10 @@ def map_column(df: DataFrame, id_col: str, value_col: str, columns: str, make: C
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir`` that all machines share; a temporary one only where it is unset."""
+    """The folder in ``spark.checkpoint.dir`` that all machines share; where it is unset, a local session gets a temporary one."""
     context = spark.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp())
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or work_folder(spark, "corpus"))
     return context.getCheckpointDir()
 
 

@@ -9,6 +9,8 @@ a bounded sample of labelled documents.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,9 +75,20 @@ class Direction:
         return d_all, d_state
 
 
+def pieces(word: bytes) -> Iterator[bytes]:
+    """A word in pieces of up to 16 bytes that hold whole characters."""
+    start = 0
+    while start < len(word):
+        end = start + WINDOW
+        while end < len(word) and word[end] & 0xC0 == 0x80:
+            end -= 1
+        yield word[start:end]
+        start = end
+
+
 def windows(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes (time, window), 1 where there is one, and each window's word; a word has a window for every 16 bytes."""
-    cut = [(w[i : i + WINDOW], k) for k, w in enumerate(x.encode() for x in words) for i in range(0, len(w), WINDOW)]
+    """Bytes (time, window), 1 where there is one, and each window's word; a long word has several windows."""
+    cut = [(piece, k) for k, w in enumerate(words) for piece in pieces(w.encode())]
     lengths = np.array([len(w) for w, _ in cut])
     x = np.frombuffer(b"".join(w.ljust(WINDOW, b"\0") for w, _ in cut), "u1").reshape(-1, WINDOW).T
     there = (np.arange(WINDOW)[:, None] < lengths).astype("f4")[..., None]

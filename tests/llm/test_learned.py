@@ -83,3 +83,9 @@ def test_toxicity_of_odd_rows(spark):
     assert sorted((i, round(s, 2)) for i, s in rows) == [(900, 0.02), (901, 0.02), (902, 1.0), (902, 1.0)]
     unlearned = toxicity.train(docs, marks.limit(0))
     assert toxicity.score(docs, unlearned).where("score >= 0.5").count() == 0
+
+
+def test_text_without_spaces_is_cut_between_characters():
+    word = "ab" + "สวัสดีชาวโลก" * 3 + "语言😀" * 5
+    cut = list(language.pieces(word.encode()))
+    assert "".join(p.decode() for p in cut) == word and max(map(len, cut)) <= language.WINDOW
