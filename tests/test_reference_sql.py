@@ -10,7 +10,7 @@ import os
 import pytest
 
 from eventide.plans import orders, orders_sql, retail, retail_sql, stocks, stocks_sql, text, text_sql, trading, trading_sql
-from eventide.plans.compare import diff, duckdb_views
+from tests.compare import diff, duckdb_views
 
 PAIRS = []
 for job_module, sql_module in [(stocks, stocks_sql), (retail, retail_sql), (text, text_sql), (orders, orders_sql), (trading, trading_sql)]:
