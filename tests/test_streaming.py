@@ -4,10 +4,12 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from eventide.operators.usercode import StatefulTransformer, transform_with_state
 from eventide.plans import orders, retail, text
 from eventide.sources.sinks import append_once_per_batch
-from eventide.sources.topics import ENVELOPE, read_topic, table_path
+from eventide.sources.topics import ENVELOPE, read_topic, read_topic_stream, table_path
 from eventide.streaming import jobs, reports
 from tests.topics import at
 
@@ -263,3 +265,27 @@ def test_reward_balances_table_equals_batch(spark, sf0001, scratch):
         run(jobs.reward_balances_table(spark, src, table, ck, max_files_per_trigger=1))
     got = {tuple(r) for r in jobs.read_upserted_table(spark, table).select("key", "points", "purchases", "last_offset").collect()}
     assert got == {tuple(r) for r in retail.latest_reward_balances(spark, sf0001).select("customerKey", "points", "purchases", "last_offset").collect()}
+
+
+class Nth(StatefulTransformer):
+    """Numbers the records of each key."""
+
+    def init(self):
+        return 0
+
+    def transform(self, record, state):
+        return {"log_offset": record["log_offset"], "nth": state + 1}, state + 1
+
+
+def test_user_code_keeps_many_keys_in_few_states(spark, scratch):
+    src, out, ck = (os.path.join(scratch, x) for x in ("keys_src", "keys_out", "keys_ck"))
+    schema = T.StructType([T.StructField("log_offset", T.LongType()), T.StructField("nth", T.LongType())])
+    keys = [None, *(f"K{i}" for i in range(40))]
+    for first in (0, 200):
+        rows = [(first + i, 0, at(first + i), keys[i % 41], None) for i in range(82)]
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(src)
+        numbered = transform_with_state(read_topic_stream(spark, src), "msg_key", ["log_time", "log_offset"], Nth(), schema, groups=4)
+        query = jobs.run_to_folder(numbered, out, "numbered", ck)
+        run(query)
+        assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
+    assert {tuple(r) for r in spark.read.parquet(out).collect()} == {(first + i, first // 100 + i // 41 + 1) for first in (0, 200) for i in range(82)}
