Shuffle trades once for their hopping windows, not once per window

Symptom: hopping_trade_counts shuffles several times what it reads.
Evidence: each trade was copied into its four windows before the shuffle, and few trades of one customer, symbol and industry share a window, so counting ahead of the shuffle saved little. Over the large input 75 MB were shuffled for 16 MB of trades: 15 MB to drop copies, 61 MB for the windows. The largest task held 85 MB.
Fix: trades are shuffled by key and stretch of ten minutes, and their windows are counted there by range frames. A busy key is still split by time. Tumbling windows, streams, and windows whose steps don't divide them are counted as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 384 -> 406 s, shuffle 0.88 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 18 -> 36 s, peak JVM execution memory of a task 386 -> 84 MB; at 6 GB of input CPU 1624 -> 1163 s, shuffle 5.04 -> 1.82 GB, spill 2.12 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 56 -> 39 s, peak JVM execution memory of a task 1577 -> 302 MB; with hot keys, at 1 GB of input CPU 388 -> 362 s, shuffle 0.88 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 386 -> 84 MB.

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timefn import chunk_id
 
+#: How many hopping windows of a key, one after the other, are counted in one task.
+STRETCH_STEPS = 120
+
 
 def sessions(
     df: DataFrame,
@@ -80,11 +83,28 @@ def window_counts(
 
     Tumbling windows when ``step_seconds`` is None, hopping windows otherwise
     (each row counts in ``size / step`` windows). Null key values form groups.
+
+    Plan for hopping windows: a row is shuffled once, by key and stretch of time,
+    not once per window. There its windows are counted by one frame for each hop.
+    A key with a large share of rows is split across its stretches; the few rows
+    whose windows start in two of them go to both.
     """
-    size = f"{size_seconds} seconds"
-    win = F.window(time, size) if step_seconds is None else F.window(time, size, f"{step_seconds} seconds")
-    return (
-        df.groupBy(*keys, win.alias("_w"))
-        .agg(F.count(F.lit(1)).alias(count_name))
-        .select(*keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), count_name)
-    )
+    if step_seconds is None or df.isStreaming or size_seconds % step_seconds:
+        size = f"{size_seconds} seconds"
+        win = F.window(time, size) if step_seconds is None else F.window(time, size, f"{step_seconds} seconds")
+        counts = df.groupBy(*keys, win.alias("_w")).agg(F.count(F.lit(1)).alias(count_name))
+        return counts.select(*keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), count_name)
+
+    # Steps are numbered from the epoch, and so are the windows that start with them.
+    hops, step = size_seconds // step_seconds, chunk_id(F.col(time), step_seconds)
+    stretches = F.sequence(F.floor((step - hops + 1) / STRETCH_STEPS), F.floor(step / STRETCH_STEPS))
+    dealt = df.select(*keys, step.alias("_step"), F.explode(stretches).alias("_c"))
+    w = Window.partitionBy(*keys, "_c").orderBy("_step")
+    windows = [F.struct((F.col("_step") - k).alias("n"), F.count(F.lit(1)).over(w.rangeBetween(-k, hops - 1 - k)).alias("rows")) for k in range(hops)]
+    # A window comes out once, at its first row: so a row has no new windows that hold the row before it.
+    new = F.least(F.coalesce(F.col("_step") - F.lag("_step").over(w), F.lit(hops)), F.lit(hops)).cast("int")
+    counts = dealt.select(*keys, "_c", F.slice(F.array(*windows), F.lit(1), new).alias("_new")).select(*keys, "_c", F.explode("_new").alias("_w"))
+    start = F.col("_w.n") * (step_seconds * 1_000_000)
+    return counts.where(F.floor(F.col("_w.n") / STRETCH_STEPS) == F.col("_c")).select(
+        *keys, F.timestamp_micros(start).alias("window_start"), F.timestamp_micros(start + size_seconds * 1_000_000).alias("window_end"),
+        F.col("_w.rows").alias(count_name))

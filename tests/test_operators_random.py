@@ -12,7 +12,7 @@ import pytest
 
 from eventide.operators.joins import as_of_join, pairs_within
 from eventide.operators.running import moving_stats, running_sum
-from eventide.operators.windows import sessions
+from eventide.operators.windows import sessions, window_counts
 
 T0 = dt.datetime(2026, 5, 4)
 
@@ -81,6 +81,21 @@ def test_sessions_match_brute_force(spark, chunk):
     assert sorted(((r.k, r.session_start, r.session_end, r.n) for r in got), key=str) == brute_sessions(rows, 20)
 
 
+@pytest.mark.parametrize("size, step", [(20, 5), (20, 20), (20, 7), (3, 1)])
+def test_hopping_counts_match_brute_force(spark, size, step):
+    rows = [(k, T0 + dt.timedelta(seconds=t.total_seconds() / 2)) for _, k, at, _, _ in random_events(500, ["a", "b", None], 5000, 6) for t in [at - T0]]
+    rows += [("busy", T0)] * 50 + [("busy", T0 - dt.timedelta(microseconds=1)), ("old", dt.datetime(1969, 12, 31, 23, 59, 59)), ("a", None)]
+    got = window_counts(spark.createDataFrame(rows, "k string, t timestamp"), ["k"], "t", size, step, "n").collect()
+    epoch, want = dt.datetime(1970, 1, 1), {}
+    for k, t in rows:
+        last = t and (t - epoch) // dt.timedelta(seconds=step) * step
+        for start in range(last, last - size - step, -step) if t else []:
+            opens = epoch + dt.timedelta(seconds=start)
+            if t < opens + dt.timedelta(seconds=size):
+                want[k, opens, opens + dt.timedelta(seconds=size)] = want.get((k, opens, opens + dt.timedelta(seconds=size)), 0) + 1
+    assert len(got) == len(want) and {(r.k, r.window_start, r.window_end): r.n for r in got} == want
+
+
 @pytest.mark.parametrize("chunk", [4, 50, 100000])
 def test_as_of_join_matches_brute_force(spark, chunk):
     rnd = random.Random(4)

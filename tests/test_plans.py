@@ -52,6 +52,11 @@ def test_purchases_are_read_once(spark, sf0001, job):
     assert plan_text(job(spark, sf0001)).count("FileScan") == 1
 
 
+def test_trades_are_shuffled_before_they_meet_their_hopping_windows(spark, sf0001):
+    above, exchange, below = plan_text(stocks.hopping_trade_counts(spark, sf0001)).partition("Exchange")
+    assert "explode(" in above and exchange and "Expand" not in below
+
+
 @pytest.mark.parametrize("job,feed", [
     (retail.rewards_running_total, "purchase_feed"), (retail.coffee_share_by_store, "purchase_feed"),
     (stocks.trades_with_ticker_price, "trade_feed"), (stocks.late_trade_session_counts, "trade_feed"),
