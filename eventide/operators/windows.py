@@ -28,9 +28,10 @@ def sessions(
     form their own group.
 
     Plan: sessions are first found inside each (key, time chunk) with a lag
-    window; only the first and last island of a chunk can touch a neighbour
-    chunk, so those few islands are chained per key in a second, small window
-    and merged. A key with a large share of rows is split across its chunks.
+    window; only an island at most ``gap_seconds`` from the border of its chunk
+    can touch a neighbour chunk, so those few islands are chained per key in a
+    second, small window and merged. The others aren't shuffled again. A key with
+    a large share of rows is split across its chunks.
     On a stream, Spark's ``session_window`` is used; its end is last event plus
     gap, so ``session_end`` is reported as ``max(time)``.
     """
@@ -53,8 +54,9 @@ def sessions(
     for name, (kind, c) in aggs.items():
         part_exprs.append(F.count(F.lit(1)).alias(name) if kind == "count" else F.sum(c).alias(name))
     islands = flagged.groupBy(*keys, "_c", "_local").agg(*part_exprs)
-    wc = Window.partitionBy(*keys, "_c")
-    islands = islands.withColumn("_edge", (F.col("_local") == 1) | (F.col("_local") == F.max("_local").over(wc)))
+    near_border = (chunk_id(F.col("_s") - gap, chunk_seconds) < F.col("_c")) | (chunk_id(F.col("_e") + gap, chunk_seconds) > F.col("_c"))
+    # Rows without a time are sessions of their own.
+    islands = islands.withColumn("_edge", F.coalesce(near_border, F.lit(False)))
 
     inner = islands.where(~F.col("_edge")).select(*keys, F.col("_s").alias("session_start"), F.col("_e").alias("session_end"), *aggs.keys())
 

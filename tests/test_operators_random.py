@@ -81,6 +81,30 @@ def test_sessions_match_brute_force(spark, chunk):
     assert sorted(((r.k, r.session_start, r.session_end, r.n) for r in got), key=str) == brute_sessions(rows, 20)
 
 
+def shuffled_rows(node) -> int:
+    """Rows written by all shuffles of a finished plan."""
+    name, children = node.nodeName(), node.children()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if "QueryStage" in name:
+        return shuffled_rows(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_only_sessions_near_a_chunk_border_are_shuffled_again(spark):
+    rows = [(k, T0 + dt.timedelta(hours=h, seconds=s)) for k in ("a", None) for h in range(5) for s in (100, 1000, 2000)]
+    rows += [("b", T0 + dt.timedelta(seconds=s)) for s in (3579, 3580, 3600, 3621, 7179, 7200)] + [("b", None), ("b", None)]
+    out = sessions(spark.createDataFrame(rows, "k string, t timestamp"), ["k"], "t", 20)
+    got = [(r.k, r.session_start, r.session_end, r.trade_count) for r in out.collect()]
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    assert sorted((r[1:] for r in got if r[0] == "b"), key=str) == sorted([(at(3579), at(3600), 3), (at(3621), at(3621), 1), (at(7179), at(7179), 1),
+                                                                          (at(7200), at(7200), 1), (None, None, 1), (None, None, 1)], key=str)
+    assert len(got) == len(set(got)) + 1 == len(rows) - 2
+    # Every row once, and the sessions that end at 3580 and start at 3600 and 7200.
+    assert shuffled_rows(out._jdf.queryExecution().executedPlan()) == len(rows) + 3
+
+
 @pytest.mark.parametrize("size, step", [(20, 5), (20, 20), (20, 7), (3, 1)])
 def test_hopping_counts_match_brute_force(spark, size, step):
     rows = [(k, T0 + dt.timedelta(seconds=t.total_seconds() / 2)) for _, k, at, _, _ in random_events(500, ["a", "b", None], 5000, 6) for t in [at - T0]]
